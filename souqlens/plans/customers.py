@@ -18,6 +18,7 @@ from souqlens.functions import (
     mean,
     money,
     money_type,
+    pct,
     rfm_category,
     round_ratio,
 )
@@ -242,3 +243,237 @@ __all__ = [
     "rfm_segmentation",
     "top_customers",
 ]
+
+
+def segment_summary(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per stored customer segment: customers, buyers, orders, revenue and revenue per customer and buyer."""
+    act = order_activity(orders)
+    j = shoppers.select("customer_id", "customer_segment").join(act, "customer_id", "left")
+    g = j.groupBy("customer_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("frequency").alias("buyers"),
+        F.coalesce(F.sum("frequency"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("monetary"), F.lit(0)).alias("revenue"),
+        F.sum("monetary").alias("priced_revenue"),
+        F.sum("priced_orders").alias("priced"),
+    )
+    return g.select(
+        "customer_segment",
+        F.col("customers").cast("long").alias("customers"),
+        F.col("buyers").cast("long").alias("buyers"),
+        F.col("orders").cast("long").alias("total_orders"),
+        money(F.col("revenue")).alias("total_revenue"),
+        mean(F.col("revenue"), F.col("customers")).alias("revenue_per_customer"),
+        mean(F.col("revenue"), F.col("buyers")).alias("revenue_per_buyer"),
+        mean(F.col("priced_revenue"), F.col("priced")).alias("avg_order_value"),
+    ).orderBy("customer_segment")
+
+
+def city_penetration(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per home city: residents, residents who ordered, penetration and orders delivered to the city."""
+    act = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    res = (
+        shoppers.select("customer_id", "city")
+        .join(act, "customer_id", "left")
+        .groupBy("city")
+        .agg(
+            F.count(F.lit(1)).alias("residents"),
+            F.count("n").alias("buying"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("resident_orders"),
+        )
+    )
+    dest = orders.where(F.col("city").isNotNull()).groupBy(F.col("city").alias("dest_city")).agg(
+        F.count(F.lit(1)).alias("to_city")
+    )
+    j = res.join(dest, res["city"] == dest["dest_city"], "left")
+    return j.select(
+        "city",
+        F.col("residents").cast("long").alias("residents"),
+        F.col("buying").cast("long").alias("buying_residents"),
+        pct(F.col("buying"), F.col("residents")).alias("penetration_percent"),
+        F.coalesce("to_city", F.lit(0)).cast("long").alias("orders_to_city"),
+        F.col("resident_orders").cast("long").alias("resident_orders"),
+    ).orderBy("city")
+
+
+def rfm_categories(shoppers: DataFrame, orders: DataFrame, as_of: Column, as_written: bool = False) -> DataFrame:
+    """Per shopper: RFM measures, scores and category as of ``as_of`` (unsorted)."""
+    scored = rfm_scores(customer_activity(shoppers, orders, as_of), as_written=as_written)
+    return scored.withColumn("customer_category", rfm_category(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+
+
+def customer_360(shoppers: DataFrame, orders: DataFrame, lines: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """One wide row per shopper: RFM category, lifetime value, engagement, favourite category and returns.
+
+    The favourite category is the non-null line category with most lines,
+    ties to the smallest; it is found with one aggregate (the minimum of
+    (-lines, category)) instead of a per-customer sort.
+    """
+    report_date = as_of_column(orders, as_of)
+    rfm = rfm_categories(shoppers, orders, report_date).select(
+        "customer_id", "customer_segment", "customer_category", "r_score", "f_score", "m_score"
+    )
+    clv = lifetime_values(shoppers, orders, report_date).select(
+        "customer_id", "total_orders", "total_spent", "estimated_annual_clv", "clv_tier", "engagement_status"
+    )
+    owned = lines.select("order_id", "category", "return_status").join(
+        orders.select("order_id", "customer_id"), "order_id", "inner"
+    )
+    per_cat = owned.groupBy("customer_id", "category").agg(
+        F.count(F.lit(1)).alias("n"), count_where(exactly("return_status", "Returned")).alias("ret")
+    )
+    per_customer = per_cat.groupBy("customer_id").agg(
+        F.sum("n").alias("total_lines"),
+        F.sum("ret").alias("returned_lines"),
+        F.min(F.when(F.col("category").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("category")))).alias(
+            "fav"
+        ),
+    )
+    j = rfm.join(clv, "customer_id", "left").join(per_customer, "customer_id", "left")
+    return j.select(
+        "customer_id",
+        "customer_segment",
+        "customer_category",
+        "r_score",
+        "f_score",
+        "m_score",
+        F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
+        "total_spent",
+        "estimated_annual_clv",
+        "clv_tier",
+        "engagement_status",
+        F.coalesce("total_lines", F.lit(0)).cast("long").alias("total_lines"),
+        F.coalesce("returned_lines", F.lit(0)).cast("long").alias("returned_lines"),
+        F.col("fav.category").alias("favourite_category"),
+    ).orderBy("customer_id")
+
+
+def segment_vs_rfm(shoppers: DataFrame, orders: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Cross-tab of stored segment against computed RFM category, with shares and mean spend."""
+    rfm = rfm_categories(shoppers, orders, as_of_column(orders, as_of))
+    g = rfm.groupBy("customer_segment", "customer_category").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("monetary").alias("spent"),
+        F.count("monetary").alias("buyers"),
+    )
+    segment_total = F.sum("customers").over(Window.partitionBy("customer_segment"))
+    return g.select(
+        "customer_segment",
+        "customer_category",
+        F.col("customers").cast("long").alias("customers"),
+        pct(F.col("customers"), segment_total).alias("share_of_segment_percent"),
+        mean(F.col("spent"), F.col("buyers")).alias("avg_monetary"),
+    ).orderBy("customer_segment", "customer_category")
+
+
+def categories_at(shoppers: DataFrame, orders: DataFrame, day) -> DataFrame:
+    """Each shopper's RFM category computed at ``day`` from the orders dated before it."""
+    d = as_of_column(orders, day)
+    return rfm_categories(shoppers, orders.where(F.col("order_date") < d), d).select("customer_id", "customer_category")
+
+
+def rfm_segment_migration(shoppers: DataFrame, orders: DataFrame, from_date="2024-01-01", to_date=None) -> DataFrame:
+    """How shoppers move between RFM categories from ``from_date`` to ``to_date``.
+
+    ``to_date`` defaults to the day after the latest order.
+    """
+    before = categories_at(shoppers, orders, from_date).withColumnRenamed("customer_category", "from_category")
+    after = categories_at(shoppers, orders, to_date).withColumnRenamed("customer_category", "to_category")
+    g = before.join(after, "customer_id").groupBy("from_category", "to_category").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    return g.select(
+        "from_category",
+        "to_category",
+        F.col("customers").cast("long").alias("customers"),
+        pct(F.col("customers"), F.sum("customers").over(Window.partitionBy("from_category"))).alias(
+            "share_of_from_percent"
+        ),
+    ).orderBy("from_category", "to_category")
+
+
+def monthly_rfm_snapshots(shoppers: DataFrame, orders: DataFrame, first=None, last=None) -> DataFrame:
+    """RFM category counts at every month start, each from the orders known before that day.
+
+    Snapshots run from the month after the first order through the month
+    after the last one unless ``first``/``last`` are given. Orders are
+    reduced to one row per customer and month; a running sum per customer
+    (at most two rows per month) carries them to each snapshot, and tiles
+    over all shoppers are computed per snapshot with the parallel ordering.
+    """
+    bounds = orders.select(
+        F.add_months(F.trunc(F.min("order_date"), "month"), 1).alias("lo"),
+        F.add_months(F.trunc(F.max("order_date"), "month"), 1).alias("hi"),
+    )
+    lo = as_of_column(orders, first) if first is not None else bounds.select("lo").scalar()
+    hi = as_of_column(orders, last) if last is not None else bounds.select("hi").scalar()
+    months = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount_sar").alias("spent"),
+        F.max("order_date").alias("last_day"),
+    )
+    snaps = shoppers.select(
+        "customer_id", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("day")
+    ).select("customer_id", "day", F.lit(0).alias("kind"))
+    acts = months.join(shoppers.select("customer_id"), "customer_id", "left_semi").select(
+        "customer_id", "day", F.lit(1).alias("kind"), "n", "spent", "last_day"
+    )
+    rows = snaps.unionByName(acts, allowMissingColumns=True)
+    upto = Window.partitionBy("customer_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    state = rows.select(
+        "customer_id",
+        "day",
+        "kind",
+        F.sum("n").over(upto).alias("frequency"),
+        F.sum("spent").over(upto).alias("monetary"),
+        F.max("last_day").over(upto).alias("last_day"),
+    ).where(F.col("kind") == 0)
+    state = state.select(
+        "customer_id",
+        F.col("day").alias("snapshot_date"),
+        F.datediff("day", "last_day").alias("recency"),
+        F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"),
+        F.col("monetary").cast(money_type(2)).alias("monetary"),
+    )
+    by = ["snapshot_date"]
+    scored = global_ntile(
+        state, 5, [F.col("recency").desc_nulls_first(), F.col("customer_id")], "r_score", group_by=by
+    )
+    scored = global_ntile(
+        scored, 5, [F.col("frequency").asc_nulls_first(), F.col("customer_id")], "f_score", group_by=by
+    )
+    scored = global_ntile(
+        scored, 5, [F.col("monetary").asc_nulls_first(), F.col("customer_id")], "m_score", group_by=by
+    )
+    cat = scored.withColumn("customer_category", rfm_category(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+    g = cat.groupBy("snapshot_date", "customer_category").agg(
+        F.count(F.lit(1)).alias("customers"),
+        count_where(F.col("frequency") > 0).alias("buyers"),
+        F.sum("monetary").alias("monetary"),
+    )
+    return g.select(
+        "snapshot_date",
+        "customer_category",
+        F.col("customers").cast("long").alias("customers"),
+        F.col("buyers").cast("long").alias("buyers"),
+        money(F.col("monetary")).alias("monetary"),
+    ).orderBy("snapshot_date", "customer_category")
+
+
+def _shopper_job(report, with_lines: bool = False, **fixed):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        t = load_tables(spark, tables_dir)
+        args = [t.shoppers, t.orders] + ([t.lines] if with_lines else [])
+        return report(*args, **fixed)
+
+    run.__name__ = f"run_{report.__name__}"
+    run.__doc__ = f"Load the retail tables from ``tables_dir`` and build ``{report.__name__}``."
+    return run
+
+
+run_segment_summary = _shopper_job(segment_summary)
+run_city_penetration = _shopper_job(city_penetration)
+run_customer_360 = _shopper_job(customer_360, with_lines=True)
+run_segment_vs_rfm = _shopper_job(segment_vs_rfm)
+run_rfm_segment_migration = _shopper_job(rfm_segment_migration)
+run_monthly_rfm_snapshots = _shopper_job(monthly_rfm_snapshots)

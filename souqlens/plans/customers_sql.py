@@ -131,3 +131,104 @@ SELECT r.city, CAST(r.residents AS BIGINT) AS residents, CAST(r.buying AS BIGINT
        CAST(r.resident_orders AS BIGINT) AS resident_orders
 FROM res r LEFT JOIN dest d ON r.city = d.city
 """
+
+_RFM_CATEGORIES = """
+WITH act AS (
+    SELECT customer_id, max(order_date) AS last_order, count(*) AS n, sum(total_amount_sar) AS spent
+    FROM {orders} GROUP BY customer_id),
+base AS (
+    SELECT s.customer_id, s.customer_segment,
+        date_diff('day', a.last_order, {as_of}) AS recency, coalesce(a.n, 0) AS frequency, a.spent AS monetary
+    FROM shoppers s LEFT JOIN act a USING (customer_id)),
+scored AS (
+    SELECT *,
+        ntile(5) OVER (ORDER BY recency DESC NULLS FIRST, customer_id) AS r_score,
+        ntile(5) OVER (ORDER BY frequency ASC NULLS FIRST, customer_id) AS f_score,
+        ntile(5) OVER (ORDER BY monetary ASC NULLS FIRST, customer_id) AS m_score
+    FROM base),
+rfm AS (SELECT *, """ + RFM_CATEGORY.replace("{", "{{").replace("}", "}}") + """ AS customer_category FROM scored)"""
+
+
+def rfm_categories_sql(as_of: str = AS_OF, orders: str = "order_headers") -> str:
+    """A CTE prefix ending in ``rfm``: each shopper's measures, scores and category."""
+    return _RFM_CATEGORIES.format(as_of=as_of, orders=orders)
+
+
+SEGMENT_VS_RFM_SQL = (
+    rfm_categories_sql()
+    + f"""
+SELECT customer_segment, customer_category, CAST(count(*) AS BIGINT) AS customers,
+    {pct('count(*)', 'sum(count(*)) OVER (PARTITION BY customer_segment)')} AS share_of_segment_percent,
+    {ratio(f"sum({cents('monetary')})", 'count(monetary) * 100')} AS avg_monetary
+FROM rfm GROUP BY customer_segment, customer_category
+"""
+)
+
+CUSTOMER_360_SQL = (
+    rfm_categories_sql()
+    + f""",
+clv AS ({_CLV_BASE} SELECT * FROM clv),
+l AS (SELECT DISTINCT * FROM order_lines),
+owned AS (SELECT o.customer_id, l.category, l.return_status FROM l JOIN order_headers o ON l.order_id = o.order_id),
+tot AS (SELECT customer_id, count(*) AS total_lines,
+               count(*) FILTER (WHERE return_status = 'Returned') AS returned_lines
+        FROM owned GROUP BY customer_id),
+fav AS (
+    SELECT customer_id, category AS favourite_category FROM (
+        SELECT customer_id, category, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, category) AS k
+        FROM owned WHERE category IS NOT NULL GROUP BY customer_id, category) WHERE k = 1)
+SELECT r.customer_id, r.customer_segment, r.customer_category,
+    CAST(r.r_score AS INTEGER) AS r_score, CAST(r.f_score AS INTEGER) AS f_score, CAST(r.m_score AS INTEGER) AS m_score,
+    CAST(coalesce(c.total_orders, 0) AS BIGINT) AS total_orders, c.total_spent, c.estimated_annual_clv,
+    c.clv_tier, c.engagement_status,
+    CAST(coalesce(t.total_lines, 0) AS BIGINT) AS total_lines,
+    CAST(coalesce(t.returned_lines, 0) AS BIGINT) AS returned_lines,
+    f.favourite_category
+FROM rfm r LEFT JOIN clv c ON r.customer_id = c.customer_id
+LEFT JOIN tot t ON r.customer_id = t.customer_id
+LEFT JOIN fav f ON r.customer_id = f.customer_id
+ORDER BY r.customer_id
+"""
+)
+
+
+def _categories_before(day: str, name: str) -> str:
+    body = rfm_categories_sql(as_of=day, orders=f"(SELECT * FROM order_headers WHERE order_date < {day})")
+    return f"{name} AS (SELECT customer_id, customer_category FROM ({body.strip()} SELECT * FROM rfm))"
+
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH {_categories_before("DATE '2024-01-01'", "a")},
+{_categories_before(AS_OF, "b")}
+SELECT a.customer_category AS from_category, b.customer_category AS to_category,
+    CAST(count(*) AS BIGINT) AS customers,
+    {pct('count(*)', 'sum(count(*)) OVER (PARTITION BY a.customer_category)')} AS share_of_from_percent
+FROM a JOIN b ON a.customer_id = b.customer_id
+GROUP BY 1, 2
+"""
+
+MONTHLY_RFM_SNAPSHOTS_SQL = f"""
+WITH bounds AS (
+    SELECT CAST(date_trunc('month', min(order_date)) + INTERVAL 1 MONTH AS DATE) AS lo,
+           CAST(date_trunc('month', max(order_date)) + INTERVAL 1 MONTH AS DATE) AS hi
+    FROM order_headers),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS d FROM bounds),
+st AS (
+    SELECT d.d, s.customer_id,
+        (SELECT max(order_date) FROM order_headers o WHERE o.customer_id = s.customer_id AND o.order_date < d.d) AS last_o,
+        (SELECT count(*) FROM order_headers o WHERE o.customer_id = s.customer_id AND o.order_date < d.d) AS frequency,
+        (SELECT sum({cents('total_amount_sar')}) FROM order_headers o
+          WHERE o.customer_id = s.customer_id AND o.order_date < d.d) AS spent_c
+    FROM days d, shoppers s),
+sc AS (
+    SELECT *,
+        ntile(5) OVER (PARTITION BY d ORDER BY date_diff('day', last_o, d) DESC NULLS FIRST, customer_id) AS r_score,
+        ntile(5) OVER (PARTITION BY d ORDER BY frequency ASC NULLS FIRST, customer_id) AS f_score,
+        ntile(5) OVER (PARTITION BY d ORDER BY spent_c ASC NULLS FIRST, customer_id) AS m_score
+    FROM st),
+cat AS (SELECT *, {RFM_CATEGORY} AS customer_category FROM sc)
+SELECT d AS snapshot_date, customer_category, CAST(count(*) AS BIGINT) AS customers,
+    CAST(count(*) FILTER (WHERE frequency > 0) AS BIGINT) AS buyers,
+    {from_cents('sum(spent_c)')} AS monetary
+FROM cat GROUP BY 1, 2
+"""

@@ -131,3 +131,21 @@ FROM l JOIN products p ON l.product_id = p.product_id
 GROUP BY l.product_id
 ORDER BY l.product_id
 """
+
+FINANCIAL_KPIS_SQL = f"""
+WITH l AS {LINES},
+pl AS (
+    SELECT l.item_total_sar, l.quantity, p.cost_price_sar
+    FROM l JOIN products p ON l.product_id = p.product_id
+    WHERE l.order_id IN (SELECT order_id FROM order_headers)
+      AND l.quantity IS NOT NULL AND l.item_total_sar IS NOT NULL AND p.cost_price_sar IS NOT NULL),
+lt AS (SELECT sum({cents('item_total_sar')}) AS rev_c,
+              sum({cents('item_total_sar')} - quantity * {cents('cost_price_sar')}) AS prof_c FROM pl),
+h AS (SELECT count(*) AS n, sum({cents('total_amount_sar')}) AS rev_c, sum({cents('subtotal_sar')}) AS sub_c,
+             sum({cents('tax_sar')}) AS tax_c, sum({cents('shipping_cost_sar')}) AS ship_c FROM order_headers)
+SELECT CAST(h.n AS BIGINT) AS total_orders, {from_cents('h.rev_c')} AS total_revenue,
+    {from_cents('h.sub_c')} AS subtotal, {from_cents('h.tax_c')} AS total_tax,
+    {from_cents('h.ship_c')} AS total_shipping, {from_cents('lt.rev_c')} AS line_revenue,
+    {from_cents('lt.prof_c')} AS net_profit, {pct('lt.prof_c', 'lt.rev_c')} AS profit_margin_percent
+FROM h, lt
+"""

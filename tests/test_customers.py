@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from souqlens.plans import customers, customers_sql
+import pytest
+
+from souqlens.plans import customers, customers_sql, dashboards, products_sql
 from tests.oracle import assert_same_rows, duck
 
 
@@ -24,3 +26,23 @@ def test_customer_lifetime_value_matches_reference(spark, sf001):
 def test_top_customers_matches_reference(spark, sf001):
     df = customers.run_top_customers(spark, sf001)
     assert_same_rows(df, duck(sf001), customers_sql.TOP_CUSTOMERS_SQL, ordered=True)
+
+
+
+
+
+
+MORE = [
+    (customers.run_segment_summary, customers_sql.SEGMENT_SUMMARY_SQL),
+    (customers.run_city_penetration, customers_sql.CITY_PENETRATION_SQL),
+    (customers.run_segment_vs_rfm, customers_sql.SEGMENT_VS_RFM_SQL),
+    (customers.run_customer_360, customers_sql.CUSTOMER_360_SQL),
+    (customers.run_rfm_segment_migration, customers_sql.RFM_SEGMENT_MIGRATION_SQL),
+    (customers.run_monthly_rfm_snapshots, customers_sql.MONTHLY_RFM_SNAPSHOTS_SQL),
+    (dashboards.run_financial_kpis, products_sql.FINANCIAL_KPIS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_customer_views_match_reference(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), duck(sf001), sql)
