@@ -159,11 +159,13 @@ class RetailTables:
         return self.orders.sparkSession
 
 
-def load_tables(spark: SparkSession, tables_dir: str, strict: bool = True, lines_are_clean: bool = False) -> RetailTables:
-    """Load the four tables from ``tables_dir`` (one ``<name>.parquet`` each).
+def load_tables(spark: SparkSession, tables_dir: str, strict: bool = False, lines_are_clean: bool = False) -> RetailTables:
+    """Load the four tables from ``tables_dir`` (one ``<name>.parquet`` each) with their fixed schemas.
 
-    ``lines_are_clean`` skips de-duplication for line tables already written
-    once per item_id, such as the output of the loading job.
+    ``strict`` first compares every stored schema with the fixed one (the
+    loading job always does). ``lines_are_clean`` skips de-duplication for
+    line tables already written once per item_id, such as the loading job's
+    output.
     """
     frames = {name: read_table(spark, table_path(tables_dir, name), name, strict) for name in SCHEMAS}
     raw = frames["order_lines"]
