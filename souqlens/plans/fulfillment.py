@@ -104,8 +104,9 @@ def order_fulfillment(orders: DataFrame, shoppers: DataFrame, lines: DataFrame,
 def returned_lines(lines: DataFrame, orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Returned lines whose order exists and whose order's customer is a known shopper.
 
-    Adds the order's customer_id and city. The filter on return status reaches
-    the Parquet scan.
+    Adds the order's customer_id and city. Jobs pass lines already filtered
+    with ``RetailTables.lines_where`` so the status filter runs before the
+    de-duplication shuffle.
     """
     r = lines.where(_returned()).join(orders.select("order_id", "customer_id", "city"), "order_id", "inner")
     return r.join(shoppers.select("customer_id"), "customer_id", "left_semi")
@@ -180,13 +181,14 @@ def return_reason_summary(lines: DataFrame, orders: DataFrame, shoppers: DataFra
     grand total is a scalar subquery rather than a window over all groups.
     """
     kept = returned_lines(lines, orders, shoppers)
-    total = kept.select(F.count(F.lit(1))).scalar()
     g = kept.groupBy("return_reason").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("quantity").alias("units"),
         F.sum("item_total_sar").alias("refund"),
         F.count_distinct("customer_id").alias("customers"),
     )
+    # The total comes from the per-reason rows, so the subquery can reuse their exchange.
+    total = g.select(F.sum("n")).scalar()
     return g.select(
         "return_reason",
         F.col("n").cast("long").alias("returned_lines"),
@@ -269,22 +271,22 @@ def run_order_fulfillment_as_written(spark: SparkSession, tables_dir: str) -> Da
 
 def run_return_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return return_analysis(t.lines, t.orders, t.shoppers)
+    return return_analysis(t.lines_where(_returned()), t.orders, t.shoppers)
 
 
 def run_return_analysis_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return return_analysis(t.lines, t.orders, t.shoppers, as_written=True)
+    return return_analysis(t.lines_where(_returned()), t.orders, t.shoppers, as_written=True)
 
 
 def run_return_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return return_reason_summary(t.lines, t.orders, t.shoppers)
+    return return_reason_summary(t.lines_where(_returned()), t.orders, t.shoppers)
 
 
 def run_city_return_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return city_return_drivers(t.lines, t.orders, t.shoppers)
+    return city_return_drivers(t.lines_where(_returned()), t.orders, t.shoppers)
 
 
 def run_return_rate_by_provider_category(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,6 +158,15 @@ class RetailTables:
     def spark(self) -> SparkSession:
         return self.orders.sparkSession
 
+    def lines_where(self, condition) -> DataFrame:
+        """Lines meeting ``condition``, one row per item_id.
+
+        Copies are identical, so filtering before de-duplication is
+        equivalent; it lets the filter reach the scan and shrinks the
+        de-duplication shuffle.
+        """
+        return clean_lines(self.raw_lines.where(condition))
+
 
 def load_tables(spark: SparkSession, tables_dir: str, strict: bool = False, lines_are_clean: bool = False) -> RetailTables:
     """Load the four tables from ``tables_dir`` (one ``<name>.parquet`` each) with their fixed schemas.
