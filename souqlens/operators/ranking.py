@@ -41,6 +41,7 @@ def global_row_number(
     name: str = "row_number",
     partitions: int | None = None,
     with_group_size: str | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add a 1-based row number over ``order_by`` (restarting per ``group_by``).
 
@@ -48,9 +49,16 @@ def global_row_number(
     number of distinct groups must be small: it multiplies the size of the
     broadcast offset table. ``with_group_size`` names an optional column that
     receives the number of rows in the row's group.
+
+    Range partitioning samples its input in a separate pass, so an input
+    that is expensive to compute is checkpointed first
+    (``materialize_input``); pass False when the input is already cheap to
+    read, such as the output of a previous call.
     """
     ensure_checkpoint_dir(df.sparkSession)
     n_parts = _partition_count(df, partitions)
+    if materialize_input:
+        df = df.checkpoint(eager=True)
     group_cols = [F.col(g) for g in group_by]
     numbered = (
         df.repartitionByRange(n_parts, *group_cols, *order_by)
@@ -100,9 +108,13 @@ def global_ntile(
     name: str,
     group_by: Sequence[str] = (),
     partitions: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """``NTILE(tiles) OVER ([PARTITION BY group_by] ORDER BY order_by)``, computed in parallel."""
-    rn = global_row_number(df, order_by, group_by, name="_ntile_rn", partitions=partitions, with_group_size="_ntile_n")
+    rn = global_row_number(
+        df, order_by, group_by, name="_ntile_rn", partitions=partitions, with_group_size="_ntile_n",
+        materialize_input=materialize_input,
+    )
     return rn.withColumn(name, tile_of(F.col("_ntile_rn"), F.col("_ntile_n"), tiles)).drop("_ntile_rn", "_ntile_n")
 
 

@@ -103,7 +103,7 @@ def _tables(spark: SparkSession, tables_dir: str):
 def run_customer_activity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     t = _tables(spark, tables_dir)
     act = customers.customer_activity(t.shoppers, t.orders, as_of_column(t.orders, as_of))
-    return act.drop("last_order_date", "registration_date")
+    return act.drop("last_order_date", "registration_date", "first_order_date", "priced_orders", "total_items")
 
 
 def run_rfm_scores(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -60,6 +60,9 @@ def customer_activity(shoppers: DataFrame, orders: DataFrame, as_of: Column) ->
         F.coalesce("coupons_used", F.lit(0)).cast("long").alias("coupons_used"),
         F.coalesce("returns_count", F.lit(0)).cast("long").alias("returns_count"),
         "last_order_date",
+        "first_order_date",
+        "priced_orders",
+        "total_items",
     )
 
 
@@ -72,10 +75,13 @@ def rfm_scores(activity: DataFrame, tiles: int = 5, as_written: bool = False) ->
     the best recency tiles.
     """
     recency_order = F.col("recency").desc_nulls_last() if as_written else F.col("recency").desc_nulls_first()
+    # The per-customer aggregate over all orders is written once and read by every pass below.
+    activity = activity.checkpoint(eager=True)
     narrow = activity.select("customer_id", "recency", "frequency", "monetary")
-    scored = global_ntile(narrow, tiles, [recency_order, F.col("customer_id").asc()], "r_score")
-    scored = global_ntile(scored, tiles, [F.col("frequency").asc_nulls_first(), F.col("customer_id").asc()], "f_score")
-    scored = global_ntile(scored, tiles, [F.col("monetary").asc_nulls_first(), F.col("customer_id").asc()], "m_score")
+    by_id = F.col("customer_id").asc()
+    scored = global_ntile(narrow, tiles, [recency_order, by_id], "r_score", materialize_input=False)
+    scored = global_ntile(scored, tiles, [F.col("frequency").asc_nulls_first(), by_id], "f_score", materialize_input=False)
+    scored = global_ntile(scored, tiles, [F.col("monetary").asc_nulls_first(), by_id], "m_score", materialize_input=False)
     scores = scored.select("customer_id", "r_score", "f_score", "m_score")
     return activity.join(scores, "customer_id", "inner").withColumn(
         "rfm_score", (F.col("r_score") + F.col("f_score") + F.col("m_score")) / F.lit(3.0)
@@ -169,7 +175,15 @@ CLV_COLUMNS = [
 
 def lifetime_values(shoppers: DataFrame, orders: DataFrame, as_of: Column) -> DataFrame:
     """Unsorted lifetime-value rows, keeping the unrounded spend as ``monetary``."""
-    cadence = purchase_cadence(customer_lifespan(shoppers, orders))
+    return lifetime_values_from_activity(customer_activity(shoppers, orders, as_of), as_of)
+
+
+def lifetime_values_from_activity(activity: DataFrame, as_of: Column) -> DataFrame:
+    """Lifetime-value rows from per-shopper activity (shoppers without orders are dropped)."""
+    lifespan = activity.drop("avg_order_value").where(F.col("frequency") > 0).withColumn(
+        "customer_lifespan_days", F.datediff("last_order_date", "first_order_date")
+    )
+    cadence = purchase_cadence(lifespan)
     return cadence.select(
         "*",
         F.col("frequency").cast("long").alias("total_orders"),
@@ -310,10 +324,17 @@ def customer_360(shoppers: DataFrame, orders: DataFrame, lines: DataFrame, as_of
     (-lines, category)) instead of a per-customer sort.
     """
     report_date = as_of_column(orders, as_of)
-    rfm = rfm_categories(shoppers, orders, report_date).select(
-        "customer_id", "customer_segment", "customer_category", "r_score", "f_score", "m_score"
+    # One per-shopper activity (checkpointed inside rfm_scores) feeds both RFM and lifetime value.
+    scored = rfm_scores(customer_activity(shoppers, orders, report_date))
+    rfm = scored.select(
+        "customer_id",
+        "customer_segment",
+        rfm_category(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("customer_category"),
+        "r_score",
+        "f_score",
+        "m_score",
     )
-    clv = lifetime_values(shoppers, orders, report_date).select(
+    clv = lifetime_values_from_activity(scored, report_date).select(
         "customer_id", "total_orders", "total_spent", "estimated_annual_clv", "clv_tier", "engagement_status"
     )
     owned = lines.select("order_id", "category", "return_status").join(
@@ -440,10 +461,12 @@ def monthly_rfm_snapshots(shoppers: DataFrame, orders: DataFrame, first=None, la
         state, 5, [F.col("recency").desc_nulls_first(), F.col("customer_id")], "r_score", group_by=by
     )
     scored = global_ntile(
-        scored, 5, [F.col("frequency").asc_nulls_first(), F.col("customer_id")], "f_score", group_by=by
+        scored, 5, [F.col("frequency").asc_nulls_first(), F.col("customer_id")], "f_score", group_by=by,
+        materialize_input=False,
     )
     scored = global_ntile(
-        scored, 5, [F.col("monetary").asc_nulls_first(), F.col("customer_id")], "m_score", group_by=by
+        scored, 5, [F.col("monetary").asc_nulls_first(), F.col("customer_id")], "m_score", group_by=by,
+        materialize_input=False,
     )
     cat = scored.withColumn("customer_category", rfm_category(F.col("r_score"), F.col("f_score"), F.col("m_score")))
     g = cat.groupBy("snapshot_date", "customer_category").agg(
