@@ -85,6 +85,24 @@ FROM g
 ORDER BY category, rev_c DESC NULLS LAST, subcategory
 """
 
+MONTHLY_CATEGORY_TREND_SQL = f"""
+WITH l AS {LINES},
+g AS (
+    SELECT year(o.order_date) AS sales_year, month(o.order_date) AS sales_month, l.category,
+        count(DISTINCT l.order_id) AS oc, sum(l.quantity) AS units,
+        sum({cents('l.item_total_sar')}) AS rev_c,
+        sum(CASE WHEN l.return_status = 'Returned' THEN l.quantity ELSE 0 END) AS ret
+    FROM l JOIN order_headers o ON l.order_id = o.order_id
+    GROUP BY ALL)
+SELECT CAST(sales_year AS INTEGER) AS sales_year, CAST(sales_month AS INTEGER) AS sales_month, category,
+    CAST(oc AS BIGINT) AS orders_count, CAST(units AS BIGINT) AS total_units,
+    {from_cents('rev_c')} AS total_revenue,
+    {pct('rev_c', 'sum(rev_c) OVER (PARTITION BY sales_year, sales_month)')} AS month_share_percent,
+    CAST(ret AS BIGINT) AS returned_units
+FROM g
+ORDER BY sales_year, sales_month, category NULLS FIRST
+"""
+
 BRAND_PERFORMANCE_SQL = f"""
 WITH l AS {LINES},
 j AS (
