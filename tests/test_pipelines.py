@@ -55,6 +55,32 @@ def test_upsert_order_headers_keeps_latest_load(spark, sf0001, scratch):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_upsert_compacts_and_replays_to_the_same_table(spark, sf0001, scratch):
+    src, target, ckpt = f"{scratch}/src", f"{scratch}/target", f"{scratch}/ckpt"
+    _arrivals(spark, f"{sf0001}/order_lines.parquet", src, 5)
+    raw = spark.read.parquet(f"{sf0001}/order_lines.parquet").distinct()
+    # A made-up later correction of three lines, arriving after the rest.
+    fix = raw.orderBy("item_id").limit(3).withColumn("return_status", F.lit("Returned"))
+    fix.coalesce(1).write.parquet(f"{src}/part99")
+    merge.merge_stream(spark, f"{src}/*", target, ckpt, "order_lines", max_files_per_trigger=1, compact_every=2)
+    logged = merge.logged_batches(spark, target)
+    assert [b for b, _ in logged] == list(range(6))
+    assert any(has_base for _, has_base in logged)
+    want = raw.join(fix.select("item_id"), "item_id", "left_anti").unionByName(fix)
+    got = merge.read_current(spark, target, "order_lines")
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    # Replay the last two batches, as if their commits were lost: the table stays the same.
+    for name in sorted((n for n in os.listdir(f"{ckpt}/commits") if n.isdigit()), key=int)[-2:]:
+        os.remove(f"{ckpt}/commits/{name}")
+        if os.path.exists(f"{ckpt}/commits/.{name}.crc"):
+            os.remove(f"{ckpt}/commits/.{name}.crc")
+    merge.merge_stream(spark, f"{src}/*", target, ckpt, "order_lines", max_files_per_trigger=1, compact_every=2)
+    again = merge.read_current(spark, target, "order_lines")
+    assert again.count() == want.count()
+    assert again.exceptAll(want.select(*again.columns)).count() == 0
+
+
 def test_late_rows_match_file_order_brute_force(spark, sf001, scratch):
     path = f"{sf001}/order_headers.parquet"
     got = {r.order_date: (r.late_rows, r.max_lateness_days) for r in late.late_rows(spark, path, f"{scratch}/q", 2).collect()}
