@@ -283,6 +283,49 @@ def segment_summary(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
     ).orderBy("customer_segment")
 
 
+def coupon_uplift_by_segment(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per stored customer segment: order value and items with and without a coupon, and the uplift.
+
+    An order uses a coupon when ``coupon_code`` is present. ``uplift_percent``
+    is the change of the mean order value with a coupon against the mean
+    without one, as one exact fraction. Orders are summed per customer and
+    coupon use before the shopper join, so accounts with very many orders are
+    two rows; orders of unknown customers are dropped.
+    """
+    has = F.col("coupon_code").isNotNull()
+    per_customer = orders.groupBy("customer_id", has.alias("coupon")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount_sar").alias("total"),
+        F.count("total_amount_sar").alias("priced"),
+        F.sum("num_items").alias("items"),
+        F.count("num_items").alias("counted"),
+    )
+    j = per_customer.join(shoppers.select("customer_id", "customer_segment"), "customer_id", "inner")
+
+    def side(flag: bool, name: str) -> Column:
+        return F.sum(F.when(F.col("coupon") == F.lit(flag), F.col(name)))
+
+    measures = ("n", "total", "priced", "items", "counted")
+    g = j.groupBy("customer_segment").agg(
+        *[side(True, m).alias(f"c_{m}") for m in measures],
+        *[side(False, m).alias(f"p_{m}") for m in measures],
+    )
+    c_n, p_n = F.coalesce("c_n", F.lit(0)), F.coalesce("p_n", F.lit(0))
+    c_mean_num = F.col("c_total").cast(WORK) * F.col("p_priced")
+    p_mean_num = F.col("p_total").cast(WORK) * F.col("c_priced")
+    return g.select(
+        "customer_segment",
+        c_n.cast("long").alias("coupon_orders"),
+        p_n.cast("long").alias("plain_orders"),
+        pct(c_n, c_n + p_n).alias("coupon_share_percent"),
+        mean(F.col("c_total"), F.col("c_priced")).alias("coupon_avg_order_value"),
+        mean(F.col("p_total"), F.col("p_priced")).alias("plain_avg_order_value"),
+        mean(F.col("c_items"), F.col("c_counted")).alias("coupon_avg_items"),
+        mean(F.col("p_items"), F.col("p_counted")).alias("plain_avg_items"),
+        pct(c_mean_num - p_mean_num, p_mean_num).alias("uplift_percent"),
+    ).orderBy("customer_segment")
+
+
 def city_penetration(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per home city: residents, residents who ordered, penetration and orders delivered to the city."""
     act = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
@@ -495,6 +538,7 @@ def _shopper_job(report, with_lines: bool = False, **fixed):
 
 
 run_segment_summary = _shopper_job(segment_summary)
+run_coupon_uplift_by_segment = _shopper_job(coupon_uplift_by_segment)
 run_city_penetration = _shopper_job(city_penetration)
 run_customer_360 = _shopper_job(customer_360, with_lines=True)
 run_segment_vs_rfm = _shopper_job(segment_vs_rfm)

@@ -232,3 +232,24 @@ SELECT d AS snapshot_date, customer_category, CAST(count(*) AS BIGINT) AS custom
     {from_cents('sum(spent_c)')} AS monetary
 FROM cat GROUP BY 1, 2
 """
+
+COUPON_UPLIFT_BY_SEGMENT_SQL = f"""
+WITH o AS (
+    SELECT s.customer_segment, o.coupon_code IS NOT NULL AS c, {cents('o.total_amount_sar')} AS t_c, o.num_items
+    FROM order_headers o JOIN shoppers s ON o.customer_id = s.customer_id),
+g AS (
+    SELECT customer_segment,
+        count(*) FILTER (WHERE c) AS c_n, count(*) FILTER (WHERE NOT c) AS p_n,
+        sum(t_c) FILTER (WHERE c) AS c_t, count(t_c) FILTER (WHERE c) AS c_k,
+        sum(t_c) FILTER (WHERE NOT c) AS p_t, count(t_c) FILTER (WHERE NOT c) AS p_k,
+        sum(num_items) FILTER (WHERE c) AS c_i, count(num_items) FILTER (WHERE c) AS c_ik,
+        sum(num_items) FILTER (WHERE NOT c) AS p_i, count(num_items) FILTER (WHERE NOT c) AS p_ik
+    FROM o GROUP BY customer_segment)
+SELECT customer_segment, CAST(c_n AS BIGINT) AS coupon_orders, CAST(p_n AS BIGINT) AS plain_orders,
+    {pct('c_n', 'c_n + p_n')} AS coupon_share_percent,
+    {ratio('c_t', '100 * c_k')} AS coupon_avg_order_value, {ratio('p_t', '100 * p_k')} AS plain_avg_order_value,
+    {ratio('c_i', 'c_ik')} AS coupon_avg_items, {ratio('p_i', 'p_ik')} AS plain_avg_items,
+    {pct('c_t * p_k - p_t * c_k', 'p_t * c_k')} AS uplift_percent
+FROM g
+ORDER BY customer_segment
+"""

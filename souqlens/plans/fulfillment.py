@@ -233,6 +233,47 @@ def return_rate_by_provider_category(lines: DataFrame, orders: DataFrame) -> Dat
     ).orderBy("shipping_provider", "category")
 
 
+# Lead-time bands in the order they are reported.
+DELIVERY_BANDS = ["Same/Next Day", "Fast (2-3 Days)", "Standard (4-7 Days)", "Delayed (>7 Days)", "Unknown"]
+
+
+def delivery_delay_returns(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Line return rates per delivery lead-time band, to measure how slow delivery drives returns.
+
+    Lines are first summed per order, so a very large order is one row
+    before it meets the headers; lines of unknown orders are dropped. Orders
+    without a delivery date, or delivered before they were placed, fall in
+    the 'Unknown' band.
+    """
+    late = _returned() & exactly("return_reason", "Late Delivery")
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(_returned()).alias("returned"),
+        F.sum(F.when(_returned(), F.col("quantity"))).alias("returned_units"),
+        count_where(late).alias("late"),
+    )
+    band = delivery_speed(delivery_days()).alias("delivery_speed")
+    banded = per_order.join(orders.select("order_id", band), "order_id", "inner")
+    g = banded.groupBy("delivery_speed").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("n").alias("n"),
+        F.sum("returned").alias("returned"),
+        F.sum("returned_units").alias("returned_units"),
+        F.sum("late").alias("late"),
+    )
+    band_order = F.array_position(F.array(*[F.lit(b) for b in DELIVERY_BANDS]), F.col("delivery_speed"))
+    return g.select(
+        "delivery_speed",
+        F.col("orders").cast("long").alias("orders"),
+        F.col("n").cast("long").alias("total_lines"),
+        F.col("returned").cast("long").alias("returned_lines"),
+        pct(F.col("returned"), F.col("n")).alias("return_rate_percent"),
+        F.coalesce("returned_units", F.lit(0)).cast("long").alias("returned_units"),
+        F.col("late").cast("long").alias("late_delivery_returns"),
+        pct(F.col("late"), F.col("returned")).alias("late_delivery_share_percent"),
+    ).orderBy(band_order)
+
+
 def header_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose header subtotal or item count disagrees with the sums of their lines."""
     per_order = lines.groupBy("order_id").agg(
@@ -297,3 +338,8 @@ def run_return_rate_by_provider_category(spark: SparkSession, tables_dir: str) -
 def run_header_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return header_line_reconciliation(t.orders, t.lines)
+
+
+def run_delivery_delay_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return delivery_delay_returns(t.lines, t.orders)

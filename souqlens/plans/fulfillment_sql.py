@@ -124,3 +124,29 @@ FROM order_headers o JOIN p ON o.order_id = p.order_id
 WHERE o.subtotal_sar IS DISTINCT FROM p.line_subtotal OR o.num_items IS DISTINCT FROM p.line_units
 ORDER BY o.order_id
 """
+
+DELIVERY_DELAY_RETURNS_SQL = f"""
+WITH l AS {LINES},
+p AS (
+    SELECT order_id, count(*) AS n,
+        count(*) FILTER (WHERE return_status = 'Returned') AS ret,
+        sum(quantity) FILTER (WHERE return_status = 'Returned') AS ret_units,
+        count(*) FILTER (WHERE return_status = 'Returned' AND return_reason = 'Late Delivery') AS late
+    FROM l GROUP BY order_id),
+o AS (SELECT order_id, date_diff('day', order_date, delivery_date) AS days FROM order_headers),
+b AS (
+    SELECT CASE WHEN o.days IS NULL OR o.days < 0 THEN 'Unknown'
+                WHEN o.days <= 1 THEN 'Same/Next Day' WHEN o.days <= 3 THEN 'Fast (2-3 Days)'
+                WHEN o.days <= 7 THEN 'Standard (4-7 Days)' ELSE 'Delayed (>7 Days)' END AS delivery_speed,
+        p.*
+    FROM p JOIN o ON p.order_id = o.order_id),
+g AS (
+    SELECT delivery_speed, count(*) AS orders, sum(n) AS n, sum(ret) AS ret, sum(ret_units) AS ret_units,
+        sum(late) AS late
+    FROM b GROUP BY delivery_speed)
+SELECT delivery_speed, CAST(orders AS BIGINT) AS orders, CAST(n AS BIGINT) AS total_lines,
+    CAST(ret AS BIGINT) AS returned_lines, {pct('ret', 'n')} AS return_rate_percent,
+    CAST(coalesce(ret_units, 0) AS BIGINT) AS returned_units, CAST(late AS BIGINT) AS late_delivery_returns,
+    {pct('late', 'ret')} AS late_delivery_share_percent
+FROM g
+"""

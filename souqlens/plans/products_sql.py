@@ -167,3 +167,23 @@ SELECT CAST(h.n AS BIGINT) AS total_orders, {from_cents('h.rev_c')} AS total_rev
     {from_cents('lt.prof_c')} AS net_profit, {pct('lt.prof_c', 'lt.rev_c')} AS profit_margin_percent
 FROM h, lt
 """
+
+BRAND_RETURN_RATES_SQL = f"""
+WITH l AS {LINES},
+j AS (
+    SELECT l.*, p.brand AS c_brand
+    FROM l JOIN products p ON l.product_id = p.product_id),
+b AS (
+    SELECT c_brand AS brand, count(DISTINCT product_id) AS ps, count(*) AS n, sum(quantity) AS units,
+        sum({cents('item_total_sar')}) AS rev_c,
+        count(*) FILTER (WHERE return_status = 'Returned') AS ret,
+        coalesce(sum(quantity) FILTER (WHERE return_status = 'Returned'), 0) AS ret_units,
+        coalesce(sum({cents('item_total_sar')}) FILTER (WHERE return_status = 'Returned'), 0) AS ref_c
+    FROM j GROUP BY c_brand)
+SELECT brand, CAST(ps AS BIGINT) AS products_sold, CAST(n AS BIGINT) AS total_lines,
+    CAST(units AS BIGINT) AS total_units, CAST(ret AS BIGINT) AS returned_lines,
+    CAST(ret_units AS BIGINT) AS returned_units, {pct('ret', 'n')} AS line_return_rate_percent,
+    {pct('ret_units', 'units')} AS return_rate_percent, {from_cents('ref_c')} AS refund_amount,
+    {pct('ref_c', 'rev_c')} AS refund_share_percent
+FROM b
+"""

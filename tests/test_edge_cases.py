@@ -175,3 +175,53 @@ def test_clv_cases(spark):
            for r in customers.customer_lifetime_value(shoppers, orders, dt.date(2024, 6, 1)).collect()}
     assert got == {1: (D("1.00"), D("60.0"), D("1800.00")), 2: (D("1.00"), None, D("1200.00")),
                    3: (D("60.00"), D("1.0"), D("72000.00"))}
+
+
+def test_delivery_delay_returns_bands_and_drops_unknown_orders(spark):
+    day = dt.date(2024, 1, 10)
+    orders = _frame(spark, "order_headers", [
+        _order(1, 1, day, "10.00", delivery_date=day + dt.timedelta(days=1)),
+        _order(2, 1, day, "10.00", delivery_date=day + dt.timedelta(days=9)),
+        _order(3, 1, day, "10.00", delivery_date=None),
+        _order(4, 1, day, "10.00", delivery_date=day - dt.timedelta(days=2)),
+    ])
+
+    def line(item, order, status, reason=None, quantity=1):
+        return dict(item_id=item, order_id=order, product_id=1, quantity=quantity, unit_price_sar=D("10.00"),
+                    item_total_sar=D("10.00"), return_status=status, return_reason=reason,
+                    loaded_at=dt.datetime(2024, 1, 11))
+
+    lines = _frame(spark, "order_lines", [
+        line("1-1", 1, "Not Returned"),
+        line("2-1", 2, "Returned", "Late Delivery", quantity=3),
+        line("2-2", 2, "Not Returned"),
+        line("3-1", 3, "Returned", "Damaged", quantity=None),
+        line("4-1", 4, "Not Returned"),
+        line("9-1", 9, "Returned", "Late Delivery"),
+    ])
+    got = [tuple(r) for r in fulfillment.delivery_delay_returns(lines, orders).collect()]
+    assert got == [
+        ("Same/Next Day", 1, 1, 0, D("0.00"), 0, 0, None),
+        ("Delayed (>7 Days)", 1, 2, 1, D("50.00"), 3, 1, D("100.00")),
+        ("Unknown", 2, 2, 1, D("50.00"), 0, 0, D("0.00")),
+    ]
+
+
+def test_coupon_uplift_is_the_change_of_mean_order_value(spark):
+    shoppers = _frame(spark, "shoppers", [dict(customer_id=1, customer_segment="A"),
+                                          dict(customer_id=2, customer_segment="B")])
+    day = dt.date(2024, 1, 1)
+    orders = _frame(spark, "order_headers", [
+        _order(1, 1, day, "100.00"),
+        _order(2, 1, day, "200.00"),
+        _order(3, 1, day, "200.00", coupon_code="SAVE", num_items=3),
+        _order(4, 2, day, "50.00"),
+        _order(5, 7, day, "999.00", coupon_code="SAVE"),
+    ])
+    got = {r.customer_segment: r for r in customers.coupon_uplift_by_segment(shoppers, orders).collect()}
+    a = got["A"]
+    assert (a.coupon_orders, a.plain_orders, a.coupon_share_percent) == (1, 2, D("33.33"))
+    assert (a.coupon_avg_order_value, a.plain_avg_order_value, a.uplift_percent) == (D("200.00"), D("150.00"), D("33.33"))
+    assert (a.coupon_avg_items, a.plain_avg_items) == (D("3.00"), D("1.00"))
+    b = got["B"]
+    assert (b.coupon_orders, b.plain_orders, b.coupon_avg_order_value, b.uplift_percent) == (0, 1, None, None)

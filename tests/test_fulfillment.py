@@ -16,6 +16,7 @@ CASES = [
     (fulfillment.run_city_return_drivers, fulfillment_sql.CITY_RETURN_DRIVERS_SQL),
     (fulfillment.run_return_rate_by_provider_category, fulfillment_sql.RETURN_RATE_BY_PROVIDER_CATEGORY_SQL),
     (fulfillment.run_header_line_reconciliation, fulfillment_sql.HEADER_LINE_RECONCILIATION_SQL),
+    (fulfillment.run_delivery_delay_returns, fulfillment_sql.DELIVERY_DELAY_RETURNS_SQL),
 ]
 
 
