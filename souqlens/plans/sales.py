@@ -375,6 +375,42 @@ def order_status_breakdown(orders: DataFrame) -> DataFrame:
     return _share_breakdown(orders, "order_status", with_mean=False)
 
 
+def order_clock_hour(order_time: Column) -> Column:
+    """Hour 0-23 from an ``HH:MM:SS`` or ``H:MM`` clock string; NULL when missing or malformed."""
+    hour = F.regexp_extract(order_time, r"^([0-9]{1,2}):[0-9]{2}", 1)
+    value = F.when(hour != "", hour.cast("int"))
+    return F.when(value.between(0, 23), value)
+
+
+def weekday_hour_sales(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per ISO weekday (Monday = 1) and hour of the order clock time.
+
+    Shows when shoppers buy, for staffing and campaign timing. Orders with no
+    date or an unreadable time keep their own NULL weekday or hour group, so
+    the shares add up to all orders. At most 8 x 25 groups exist, so the
+    partial aggregation leaves almost nothing to shuffle.
+    """
+    timed = orders.withColumns(
+        {
+            "weekday": F.weekday("order_date") + 1,
+            "weekday_name": F.date_format("order_date", "EEEE"),
+            "order_hour": order_clock_hour(F.col("order_time")),
+        }
+    )
+    k = order_kpis(timed, ["weekday", "weekday_name", "order_hour"])
+    everything = Window.partitionBy()  # at most 200 grouped rows
+    return k.select(
+        "weekday",
+        "weekday_name",
+        "order_hour",
+        _long("orders", "total_orders"),
+        money(F.col("revenue")).alias("total_revenue"),
+        mean(F.col("revenue"), F.col("priced")).alias("avg_order_value"),
+        pct(F.col("orders"), F.sum("orders").over(everything)).alias("order_share_percent"),
+        pct(F.col("revenue"), F.sum("revenue").over(everything)).alias("revenue_share_percent"),
+    ).orderBy(F.col("weekday").asc_nulls_first(), F.col("order_hour").asc_nulls_first())
+
+
 def tax_shipping_summary(orders: DataFrame) -> DataFrame:
     """Tax and shipping per region and carrier, as percentages of subtotal, with free-shipping orders."""
     k = order_kpis(orders, ["region", "shipping_provider"])
@@ -547,6 +583,7 @@ run_payment_device_analysis = _job(payment_device_analysis, "orders")
 run_payment_device_analysis_as_written = _job(payment_device_analysis, "orders", as_written=True)
 run_payment_distribution = _job(payment_distribution, "orders")
 run_order_status_breakdown = _job(order_status_breakdown, "orders")
+run_weekday_hour_sales = _job(weekday_hour_sales, "orders")
 run_tax_shipping_summary = _job(tax_shipping_summary, "orders")
 run_regional_fulfillment = _job(regional_fulfillment, "orders")
 run_shipping_provider_performance = _job(shipping_provider_performance, "orders")

@@ -179,6 +179,20 @@ SELECT order_status, CAST(orders AS BIGINT) AS total_orders, {from_cents('rev_c'
 FROM k
 """
 
+WEEKDAY_HOUR_SALES_SQL = f"""
+WITH t AS (
+    SELECT *, isodow(order_date) AS weekday, dayname(order_date) AS weekday_name,
+        CAST(nullif(regexp_extract(order_time, '^([0-9]{{1,2}}):[0-9]{{2}}', 1), '') AS INTEGER) AS raw_hour
+    FROM order_headers),
+h AS (SELECT * EXCLUDE (raw_hour), CASE WHEN raw_hour BETWEEN 0 AND 23 THEN raw_hour END AS order_hour FROM t),
+k AS ({_kpis("weekday, weekday_name, order_hour", source="h")})
+SELECT CAST(weekday AS INTEGER) AS weekday, weekday_name, order_hour, CAST(orders AS BIGINT) AS total_orders,
+    {from_cents('rev_c')} AS total_revenue, {ratio('rev_c', 'priced * 100')} AS avg_order_value,
+    {pct('orders', 'sum(orders) OVER ()')} AS order_share_percent,
+    {pct('rev_c', 'sum(rev_c) OVER ()')} AS revenue_share_percent
+FROM k
+"""
+
 TAX_SHIPPING_SUMMARY_SQL = f"""
 WITH k AS ({_kpis("region, shipping_provider")})
 SELECT region, shipping_provider, CAST(orders AS BIGINT) AS total_orders,

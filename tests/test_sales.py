@@ -19,6 +19,7 @@ CASES = [
     (sales.run_payment_device_analysis_as_written, sales_sql.PAYMENT_DEVICE_ANALYSIS_AS_WRITTEN_SQL),
     (sales.run_payment_distribution, sales_sql.PAYMENT_DISTRIBUTION_SQL),
     (sales.run_order_status_breakdown, sales_sql.ORDER_STATUS_BREAKDOWN_SQL),
+    (sales.run_weekday_hour_sales, sales_sql.WEEKDAY_HOUR_SALES_SQL),
     (sales.run_tax_shipping_summary, sales_sql.TAX_SHIPPING_SUMMARY_SQL),
     (sales.run_regional_fulfillment, sales_sql.REGIONAL_FULFILLMENT_SQL),
     (sales.run_shipping_provider_performance, sales_sql.SHIPPING_PROVIDER_PERFORMANCE_SQL),
