@@ -225,3 +225,25 @@ def test_coupon_uplift_is_the_change_of_mean_order_value(spark):
     assert (a.coupon_avg_items, a.plain_avg_items) == (D("3.00"), D("1.00"))
     b = got["B"]
     assert (b.coupon_orders, b.plain_orders, b.coupon_avg_order_value, b.uplift_percent) == (0, 1, None, None)
+
+
+def test_weekday_hour_groups_and_malformed_times(spark):
+    # 2024-01-01 is a Monday (ISO weekday 1); 2024-01-07 is a Sunday (7).
+    mon, sun = dt.date(2024, 1, 1), dt.date(2024, 1, 7)
+    rows = [
+        _order(1, 1, mon, "10.00", order_time="09:15:00"),
+        _order(2, 1, mon, "30.00", order_time="9:40"),
+        _order(3, 2, sun, "20.00", order_time="23:59:59"),
+        _order(4, 2, sun, "40.00", order_time="25:00:00"),
+        _order(5, 3, sun, "0.00", order_time="7:6"),
+        _order(6, 3, None, "0.00", order_time=None),
+    ]
+    got = sales.weekday_hour_sales(_frame(spark, "order_headers", rows)).collect()
+    assert [tuple(r[:5]) for r in got] == [
+        (None, None, None, 1, D("0.00")),
+        (1, "Monday", 9, 2, D("40.00")),
+        (7, "Sunday", None, 2, D("40.00")),
+        (7, "Sunday", 23, 1, D("20.00")),
+    ]
+    assert sum(r["order_share_percent"] for r in got) == D("100.00")
+    assert got[1]["avg_order_value"] == D("20.00")
