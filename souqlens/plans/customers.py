@@ -526,6 +526,58 @@ def monthly_rfm_snapshots(shoppers: DataFrame, orders: DataFrame, first=None, la
     ).orderBy("snapshot_date", "customer_category")
 
 
+def repeat_purchase_gaps(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Days between a buyer's consecutive orders, summarised per stored customer segment.
+
+    Guides win-back timing: a segment whose median gap is 30 days needs a
+    nudge sooner than one at 90. Every order after a buyer's first gives one
+    gap, measured from the buyer's previous order date; several orders on one
+    day give gaps of 0. Orders without a date or buyer, and buyers unknown to
+    the shopper table, are left out.
+
+    Orders first collapse to one row per buyer and day, so the per-buyer
+    window sorts at most one row per calendar day even for an account holding
+    a large share of all orders. Gaps are then counted per buyer and value
+    before the shopper join, and the exact percentiles take those counts as
+    frequencies, which keeps their state to the distinct gap values.
+    """
+    days = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    by_buyer = Window.partitionBy("customer_id").orderBy("order_date")
+    stepped = days.select("customer_id", "n", F.datediff("order_date", F.lag("order_date").over(by_buyer)).alias("gap"))
+    # Each day row yields its gap from the buyer's previous order day (none on
+    # the first day) and n - 1 same-day gaps of 0, as (gap, count) pieces.
+    pieces = F.filter(
+        F.array(
+            F.struct(F.col("gap").alias("gap"), F.lit(1).cast("long").alias("w")),
+            F.struct(F.lit(0).alias("gap"), (F.col("n") - 1).alias("w")),
+        ),
+        lambda p: p["gap"].isNotNull() & (p["w"] > 0),
+    )
+    per_buyer = stepped.select("customer_id", F.inline(pieces)).groupBy("customer_id", "gap").agg(F.sum("w").alias("w"))
+    j = per_buyer.join(shoppers.select("customer_id", "customer_segment"), "customer_id", "inner")
+    g = j.groupBy("customer_segment").agg(
+        F.count_distinct("customer_id").alias("repeat_buyers"),
+        F.sum("w").alias("gaps"),
+        F.percentile("gap", 0.5, F.col("w")).alias("median_gap_days"),
+        F.percentile("gap", 0.9, F.col("w")).alias("p90_gap_days"),
+        F.sum(F.col("gap") * F.col("w")).alias("gap_days"),
+        F.sum(F.when(F.col("gap") == 0, F.col("w"))).alias("same_day"),
+    )
+    return g.select(
+        "customer_segment",
+        "repeat_buyers",
+        "gaps",
+        "median_gap_days",
+        "p90_gap_days",
+        mean(F.col("gap_days"), F.col("gaps")).alias("avg_gap_days"),
+        pct(F.coalesce("same_day", F.lit(0)), F.col("gaps")).alias("same_day_share_percent"),
+    ).orderBy("customer_segment")
+
+
 def _shopper_job(report, with_lines: bool = False, **fixed):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         t = load_tables(spark, tables_dir)
@@ -539,6 +591,7 @@ def _shopper_job(report, with_lines: bool = False, **fixed):
 
 run_segment_summary = _shopper_job(segment_summary)
 run_coupon_uplift_by_segment = _shopper_job(coupon_uplift_by_segment)
+run_repeat_purchase_gaps = _shopper_job(repeat_purchase_gaps)
 run_city_penetration = _shopper_job(city_penetration)
 run_customer_360 = _shopper_job(customer_360, with_lines=True)
 run_segment_vs_rfm = _shopper_job(segment_vs_rfm)

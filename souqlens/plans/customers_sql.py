@@ -253,3 +253,21 @@ SELECT customer_segment, CAST(c_n AS BIGINT) AS coupon_orders, CAST(p_n AS BIGIN
 FROM g
 ORDER BY customer_segment
 """
+
+REPEAT_PURCHASE_GAPS_SQL = f"""
+WITH o AS (
+    SELECT customer_id, order_date FROM order_headers WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+g AS (
+    SELECT customer_id,
+        date_diff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap
+    FROM o),
+j AS (
+    SELECT s.customer_segment, g.customer_id, g.gap
+    FROM g JOIN shoppers s ON g.customer_id = s.customer_id WHERE g.gap IS NOT NULL)
+SELECT customer_segment, CAST(count(DISTINCT customer_id) AS BIGINT) AS repeat_buyers, CAST(count(*) AS BIGINT) AS gaps,
+    quantile_cont(gap, 0.5) AS median_gap_days, quantile_cont(gap, 0.9) AS p90_gap_days,
+    {ratio('sum(gap)', 'count(*)')} AS avg_gap_days,
+    {pct('count(*) FILTER (WHERE gap = 0)', 'count(*)')} AS same_day_share_percent
+FROM j GROUP BY customer_segment
+ORDER BY customer_segment
+"""

@@ -35,6 +35,7 @@ def test_top_customers_matches_reference(spark, sf001):
 MORE = [
     (customers.run_segment_summary, customers_sql.SEGMENT_SUMMARY_SQL),
     (customers.run_coupon_uplift_by_segment, customers_sql.COUPON_UPLIFT_BY_SEGMENT_SQL),
+    (customers.run_repeat_purchase_gaps, customers_sql.REPEAT_PURCHASE_GAPS_SQL),
     (customers.run_city_penetration, customers_sql.CITY_PENETRATION_SQL),
     (customers.run_segment_vs_rfm, customers_sql.SEGMENT_VS_RFM_SQL),
     (customers.run_customer_360, customers_sql.CUSTOMER_360_SQL),

@@ -247,3 +247,26 @@ def test_weekday_hour_groups_and_malformed_times(spark):
     ]
     assert sum(r["order_share_percent"] for r in got) == D("100.00")
     assert got[1]["avg_order_value"] == D("20.00")
+
+
+def test_repeat_purchase_gaps_same_day_and_unknown_buyers(spark):
+    d = dt.date(2024, 3, 1)
+    shoppers = _frame(spark, "shoppers", [
+        dict(customer_id=1, customer_segment="Regular"),
+        dict(customer_id=2, customer_segment="Regular"),
+    ])
+    orders = _frame(spark, "order_headers", [
+        _order(1, 1, d, "1.00"),
+        _order(2, 1, d, "1.00"),
+        _order(3, 1, d + dt.timedelta(days=4), "1.00"),
+        _order(4, 2, d, "1.00"),
+        _order(5, 9, d, "1.00"),
+        _order(6, 9, d + dt.timedelta(days=1), "1.00"),
+        _order(7, 1, None, "1.00"),
+    ])
+    (row,) = customers.repeat_purchase_gaps(shoppers, orders).collect()
+    assert row["customer_segment"] == "Regular"
+    assert (row["repeat_buyers"], row["gaps"]) == (1, 2)
+    assert row["median_gap_days"] == pytest.approx(2.0)
+    assert row["p90_gap_days"] == pytest.approx(3.6)
+    assert (row["avg_gap_days"], row["same_day_share_percent"]) == (D("2.00"), D("50.00"))
