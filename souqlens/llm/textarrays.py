@@ -25,6 +25,10 @@ _SHIFT = np.uint64(32)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: The same and all other ASCII characters but letters and digits.
+IS_MARK = np.zeros(256, bool)
+IS_MARK[:128] = [not chr(b).isalnum() for b in range(128)]
+
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -74,14 +78,14 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         first = end
 
 
-def word_bounds(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, rows: np.ndarray, parting: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words in ``data`` and, per row, the index of its first word.
 
-    A word is a run of bytes other than ASCII white space inside one row. The
+    A word is a run of bytes inside one row, none of them ``parting``. The
     third array has one more entry than there are rows.
     """
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(IS_SPACE[data], out=inside[:-1])
+    np.logical_not(parting[data], out=inside[:-1])
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = ~inside
