@@ -87,64 +87,87 @@ def common_shingles(texts: DataFrame, k: int) -> np.ndarray:
     return sieve(texts.select("_text").mapInArrow(run, "_gram long"), "_gram")
 
 
-def indexed_sets(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """``_id``, ``_key``, ``_set`` (hash of the set), ``_size`` and ``_prefix``, the shingles for the index."""
-    common = common_shingles(texts, k)
+def described_sets(texts: DataFrame, k: int) -> DataFrame:
+    """``_id``, ``_key``, ``_set`` (hash of the set), ``_size`` and ``_parity`` of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for top, end, data, rows in slices(batch.column("_text")):
                 grams, bounds = shingle_sets(data, rows, k)
-                size = np.diff(bounds)
+                size, width = np.diff(bounds), 64 * PARITY_WORDS
+                bit = (grams & np.uint64(width - 1)).astype(np.int64) + width * np.repeat(np.arange(len(size)), size)
+                odd = np.packbits((np.bincount(bit, minlength=width * len(size)) & 1).astype(bool).reshape(-1, width), axis=1)
+                parity = pa.array([row.tobytes() for row in odd], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("_id")[top:end], batch.column("_key")[top:end], pa.array(_set_hash(grams, bounds)), pa.array(size), parity],
+                    ["_id", "_key", "_set", "_size", "_parity"],
+                )
+
+    return texts.mapInArrow(run, "_id long, _key long, _set long, _size long, _parity binary")
+
+
+def index_entries(texts: DataFrame, k: int, percent: int, common: np.ndarray, shared: np.ndarray | None = None) -> DataFrame:
+    """``_gram`` and ``_set`` for the first shingles of every set, only those in the sieve ``shared`` if given.
+
+    A task lists equal sets once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, _, data, rows in slices(batch.column("_text")):
+                grams, bounds = shingle_sets(data, rows, k)
+                names, size = _set_hash(grams, bounds), np.diff(bounds)
+                new = np.array([not (name in seen or seen.add(name)) for name in names.tolist()], bool)
                 row = np.repeat(np.arange(len(size)), size)
-                order = np.lexsort((grams, sifted(common, grams), row))
+                grams = grams[np.lexsort((grams, sifted(common, grams), row))]
                 # A partner shares at least percent of this set, so it misses at most the rest.
-                need = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
+                need = np.where(new, size - (percent * size + 99) // 100 + 1, 0)
                 taken = np.arange(len(grams)) - bounds[row] < need[row]
-                prefix = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(need)]).astype(np.int32)), pa.array(grams[order][taken].view(np.int64))
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("_id")[top:end], batch.column("_key")[top:end], pa.array(_set_hash(grams, bounds)), pa.array(size), prefix],
-                    ["_id", "_key", "_set", "_size", "_prefix"],
-                )
+                grams, row = grams[taken], row[taken]
+                if shared is not None:
+                    held = sifted(shared, grams)
+                    grams, row = grams[held], row[held]
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(names[row])], ["_gram", "_set"])
 
-    return texts.mapInArrow(run, "_id long, _key long, _set long, _size long, _prefix array<long>")
+    return texts.select("_text").mapInArrow(run, "_gram long, _set long")
 
 
 def whole_sets(texts: DataFrame, k: int, wanted: np.ndarray) -> DataFrame:
-    """``_set``, ``_size``, ``_parity`` and ``_grams`` of the sets whose hash is in the sieve ``wanted``."""
+    """``_set``, ``_size`` and ``_grams`` of the sets whose hash is in the sieve ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for _, _, data, rows in slices(batch.column("_text")):
                 grams, bounds = shingle_sets(data, rows, k)
                 names = _set_hash(grams, bounds)
-                out: list[list] = [[], [], [], []]
-                for i in np.flatnonzero(sifted(wanted, names.view(np.uint64)) & (np.diff(bounds) > 0)):
-                    own = grams[bounds[i] : bounds[i + 1]]
-                    odd = np.bincount((own & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-                    for column, value in zip(out, (names[i], len(own), np.packbits(odd.astype(bool)).tobytes(), own.view(np.int64))):
-                        column.append(value)
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, kinds)], ["_set", "_size", "_parity", "_grams"])
+                rows_wanted = [i for i in np.flatnonzero(sifted(wanted, names.view(np.uint64))) if not (names[i] in seen or seen.add(names[i]))]
+                sets = [grams[bounds[i] : bounds[i + 1]].view(np.int64) for i in rows_wanted]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[rows_wanted], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                    ["_set", "_size", "_grams"],
+                )
 
-    return texts.select("_text").mapInArrow(run, "_set long, _size long, _parity binary, _grams array<long>").dropDuplicates(["_set"])
+    return texts.select("_text").mapInArrow(run, "_set long, _size long, _grams array<long>").dropDuplicates(["_set"])
 
 
-def exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def exact_links(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``_a``, ``_b``) whose sets have a Jaccard similarity of ``percent`` or more."""
+    pairs = stored(pairs)
+    wanted = sieve(pairs.select(F.explode(F.array("_a", "_b")).alias("_set")), "_set")
+    sets = stored(whole_sets(texts, k, wanted))
     a = sets.select(F.col("_set").alias("_a"), F.col("_size").alias("_n"), F.col("_grams").alias("_x"))
     b = sets.select(F.col("_set").alias("_b"), F.col("_size").alias("_m"), F.col("_grams").alias("_y"))
     both = F.size(F.array_intersect("_x", "_y")).cast("long")
     return pairs.join(a, "_a").join(b, "_b").filter(100 * both >= percent * (F.col("_n") + F.col("_m") - both)).select("_a", "_b")
 
 
-def pairs_across(lists: DataFrame, percent: int, closest: bool) -> DataFrame:
+def pairs_across(lists: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs of sets in one list, but in different components, that size and parity bits allow.
 
-    ``lists`` has ``_gram``, ``_set``, ``_size``, ``_parity`` and
-    ``_component``. With ``closest``, only the pair with the fewest differing
+    ``lists`` has ``_gram``, ``_set`` and ``_component``; ``sets`` has ``_set``,
+    ``_size`` and ``_parity``. With ``closest``, only the pair with the fewest differing
     bits is returned for two components of a list.
     """
 
@@ -195,7 +218,7 @@ def pairs_across(lists: DataFrame, percent: int, closest: bool) -> DataFrame:
             yield found(held)
 
     several = lists.groupBy("_gram").agg(F.min("_component").alias("_low"), F.max("_component").alias("_high")).filter("_low < _high")
-    rows = lists.join(several.select("_gram"), "_gram").select("_gram", "_set", "_size", "_parity", "_component")
+    rows = lists.join(several.select("_gram"), "_gram").join(sets, "_set").select("_gram", "_set", "_size", "_parity", "_component")
     return rows.repartition("_gram").sortWithinPartitions("_gram").mapInArrow(run, "_a long, _b long").distinct()
 
 
@@ -207,34 +230,25 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     nothing; equal sets always are.
     """
     texts = keyed(docs)
-    index = stored(indexed_sets(texts, k, percent))
-    distinct = index.filter("_size > 0").select("_set", "_size", "_prefix").dropDuplicates(["_set"])
-    entries = distinct.select("_set", "_size", F.explode("_prefix").alias("_gram"))
-    shared = sieve(entries.groupBy("_gram").agg(F.count("*").alias("_n")).filter("_n > 1").select("_gram"), "_gram")
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = sifted(shared, batch.column("_gram").to_numpy().view(np.uint64))
-            yield batch.filter(pa.array(keep))
-
-    lists = stored(entries.select("_gram", "_set", "_size").mapInArrow(listed, "_gram long, _set long, _size long"))
-    leaders = stored(lists.groupBy("_gram").agg(F.min("_set").alias("_b"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"))
-    lists = lists.join(leaders, "_gram")
-    sets = stored(whole_sets(texts, k, sieve(lists.select("_set"), "_set")))
-    lists = stored(lists)
-    first = lists.filter("_set != _b").select(F.col("_set").alias("_a"), "_b").distinct()
-    links = stored(exact_links(_near(first, sets, percent), sets, percent))
+    index = stored(described_sets(texts, k))
+    sets = index.filter("_size > 0").select("_set", "_size", "_parity").dropDuplicates(["_set"])
+    common = common_shingles(texts, k)
+    shared = sieve(index_entries(texts, k, percent, common).groupBy("_gram").agg(F.count("*").alias("_n")).filter("_n > 1"), "_gram")
+    lists = stored(index_entries(texts, k, percent, common, shared))
+    leaders = lists.groupBy("_gram").agg(F.min("_set").alias("_b"), F.max("_set").alias("_last")).filter("_b < _last")
+    lists = stored(lists.join(stored(leaders.drop("_last")), "_gram").distinct())
+    to_leader = lists.filter("_set != _b").select(F.col("_set").alias("_a"), "_b").distinct()
+    links = stored(exact_links(_near(to_leader, sets, percent), texts, k, percent))
     for closest in (True, False):
         parts = stored(components(links))
         rows = (
             lists.select("_gram", "_set")
-            .join(sets.select("_set", "_size", "_parity"), "_set")
             .join(parts.withColumnRenamed("_node", "_set"), "_set", "left")
             .withColumn("_component", F.coalesce("_component", "_set"))
         )
-        links = stored(links.unionAll(exact_links(pairs_across(rows, percent, closest), sets, percent)))
+        links = stored(links.unionAll(exact_links(pairs_across(rows, sets, percent, closest), texts, k, percent)))
     parts = components(links).withColumnRenamed("_node", "_set")
-    index = index.select("_id", "_key", "_set", "_size").join(stored(parts), "_set", "left").withColumn("_component", F.coalesce("_component", "_set"))
+    index = index.drop("_parity").join(stored(parts), "_set", "left").withColumn("_component", F.coalesce("_component", "_set"))
     lowest = stored(index.filter("_size > 0").groupBy("_component").agg(F.min("_id").alias("_low")))
     return index.join(lowest, "_component", "left").select(
         "_id", "_key", F.col("_size").alias("n_shingles"), F.coalesce("_low", "_id").alias("component_id")
