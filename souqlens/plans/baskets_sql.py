@@ -61,15 +61,15 @@ FROM m
 )
 
 CATEGORY_AFFINITY_AS_WRITTEN_SQL = f"""
-WITH oi AS (SELECT DISTINCT order_id, category FROM order_lines WHERE category IS NOT NULL),
-rows AS (
-    SELECT a.order_id, a.category AS category_a, b.category AS category_b,
-        count(*) OVER (PARTITION BY a.category) AS ta, count(*) OVER (PARTITION BY b.category) AS tb
-    FROM oi a JOIN oi b ON a.order_id = b.order_id AND a.category < b.category),
-g AS (
-    SELECT category_a, category_b, count(DISTINCT order_id) AS both_n, max(ta) AS ta, max(tb) AS tb
-    FROM rows GROUP BY 1, 2),
-m AS (SELECT *, {pct('both_n', 'ta')} AS conf_ab FROM g)
+WITH held AS (SELECT order_id, list_sort(list(DISTINCT category)) AS cats FROM order_lines WHERE category IS NOT NULL GROUP BY order_id),
+firsts AS (SELECT cats, unnest(cats) AS category_a FROM held),
+pairs AS (SELECT category_a, unnest(list_filter(cats, lambda c: c > category_a)) AS category_b FROM firsts),
+counts AS (SELECT category_a, category_b, count(*) AS both_n FROM pairs GROUP BY ALL),
+totals_a AS (SELECT category_a, sum(both_n) AS ta FROM counts GROUP BY category_a),
+totals_b AS (SELECT category_b, sum(both_n) AS tb FROM counts GROUP BY category_b),
+m AS (
+    SELECT *, {pct('both_n', 'ta')} AS conf_ab
+    FROM counts JOIN totals_a USING (category_a) JOIN totals_b USING (category_b))
 SELECT category_a, category_b, CAST(both_n AS BIGINT) AS orders_with_both,
     CAST(ta AS BIGINT) AS total_orders_a, CAST(tb AS BIGINT) AS total_orders_b,
     conf_ab AS confidence_a_to_b_percent, {pct('both_n', 'tb')} AS confidence_b_to_a_percent,
