@@ -58,20 +58,6 @@ def anchor_sieves(docs: DataFrame, find) -> tuple[np.ndarray, np.ndarray]:
     return sieve(repeated, "_anchor"), sieve(repeated.filter("_differ"), "_anchor")
 
 
-def repeated_anchors(docs: DataFrame, anchors) -> np.ndarray:
-    """A sieve of the anchors that occur at least twice; ``anchors`` maps a slice of texts to their hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, rows in slices(batch.column("_text")):
-                found, n = np.unique(anchors(data, rows), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n > 1)], ["_anchor", "_more"])
-
-    seen = docs.select("_text").mapInArrow(run, "_anchor long, _more boolean")
-    counts = seen.groupBy("_anchor").agg(F.count("*").alias("_n"), F.max("_more").alias("_more"))
-    return sieve(counts.filter("_n > 1 or _more").select("_anchor"), "_anchor")
-
-
 def _words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = word_bounds(data, rows)
     return hash_ranges(data, starts, ends), first

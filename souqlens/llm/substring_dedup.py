@@ -3,12 +3,12 @@
 Every window of ``window`` bytes has a winnowed anchor, so equal windows carry
 equal anchors, and the stretches of text around one anchor form a shard's
 input. Anchors that occur once hold no repeat and are left out. Where the
-whole stretch repeats, its first occurrence settles it; these copies leave
-before the shuffle as far as one slice of texts shows them, so that a passage
-in very many documents sends few rows. Stretches that differ around a shared
-anchor go into the shard's suffix array, built by induced sorting: neighbours
-with a common prefix of a window's length are equal windows, and all but the
-first in document order are repeats.
+whole stretch repeats, its first occurrence settles it by the stretch's hash;
+these copies leave before the shuffle as far as one slice of texts shows them,
+so that a passage in very many documents sends few rows. Only stretches that
+differ around a shared anchor send their bytes. They go into the shard's suffix
+array, built by induced sorting: neighbours with a common prefix of a window's
+length are equal windows, and all but the first in document order are repeats.
 """
 
 from __future__ import annotations
@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.llm.corpus import NULL_ID, documents, keyed, sifted
-from souqlens.llm.passage_dedup import repeated_anchors
+from souqlens.llm.passage_dedup import anchor_sieves, stretches
 from souqlens.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from souqlens.llm.textarrays import BYTE_VALUE, hash_ranges, slices, winnow
+from souqlens.llm.textarrays import BYTE_VALUE, slices
 
 ANCHOR_BYTES = 32
 #: Stretches that a task sorts at once, unless a single anchor has more.
 CHUNK_ROWS = 50_000
 
-FIELDS = ["_deal", "_anchor", "_id", "_place", "_count", "_bytes"]
+FIELDS = ["_anchor", "_id", "_place", "_count", "_stretch", "_bytes"]
 _LOW = 0xFFFFFFFF
 
 
@@ -42,56 +42,57 @@ def _first_of_equals(key: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.
     return first
 
 
-def stretches(texts: DataFrame, window: int) -> DataFrame:
-    """Stretches around repeated anchors; those without bytes are known repeats of an earlier one."""
-    anchors = lambda data, rows: winnow(BYTE_VALUE[data], rows, ANCHOR_BYTES, window)
-    bits = repeated_anchors(texts, lambda data, rows: anchors(data, rows)[0])
+def shard_rows(texts: DataFrame, window: int) -> DataFrame:
+    """Stretches around repeated anchors, dealt by ``_anchor``.
+
+    Those without a hash in ``_stretch`` are known repeats of an earlier one;
+    only those of anchors whose stretches differ have ``_bytes``.
+    """
+    find = lambda data, rows: stretches(BYTE_VALUE[data], rows, ANCHOR_BYTES, window)
+    repeated, differ = anchor_sieves(texts, lambda data, rows: find(data, rows)[:2])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column("_id").to_numpy(), batch.column("_key").to_numpy()
             for top, _, data, rows in slices(batch.column("_text")):
-                anchor, _, start, count = anchors(data, rows)
-                seed = sifted(bits, anchor)
-                anchor, start, count = anchor[seed].view(np.int64), start[seed], count[seed]
+                found = find(data, rows)
+                seed = sifted(repeated, found[0])
+                anchor, content, start, count = (x[seed] for x in found)
                 row = np.searchsorted(rows, start, side="right") - 1
                 own, place = ids[top + row], (keys[top + row] << 32) | (start - rows[row])
-                content = hash_ranges(data, start, start + count + window - 1)
                 first = _first_of_equals(content, own, place)
+                told = first & sifted(differ, anchor)
                 raw = data.tobytes()
-                text = [raw[s : s + c + window - 1] if f else None for s, c, f in zip(start.tolist(), count.tolist(), first.tolist())]
+                text = [raw[s : s + c + window - 1] if t else None for s, c, t in zip(start.tolist(), count.tolist(), told.tolist())]
+                content = content.view(np.int64)
                 # Known repeats are dealt evenly; their shard has nothing to decide.
-                deal = np.where(first, anchor, content.view(np.int64) ^ place)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (deal, anchor, own, place, count)] + [pa.array(text, pa.binary())], FIELDS)
+                deal = np.where(first, anchor.view(np.int64), content ^ place)
+                yield pa.RecordBatch.from_arrays(
+                    [*[pa.array(x) for x in (deal, own, place, count)], pa.array(content, mask=~first), pa.array(text, pa.binary())], FIELDS
+                )
 
-    return texts.mapInArrow(run, "_deal long, _anchor long, _id long, _place long, _count long, _bytes binary")
+    return texts.mapInArrow(run, "_anchor long, _id long, _place long, _count long, _stretch long, _bytes binary")
 
 
 def _repeats(table: pa.Table, window: int) -> pa.RecordBatch:
     """Runs of repeated windows in the stretches of whole anchors: where each starts and how many windows it has."""
-    anchor, ids, place, count = (table.column(c).to_numpy() for c in FIELDS[1:5])
-    told = table.column("_bytes").is_valid().to_numpy(zero_copy_only=False)
-    out = [(ids[~told], place[~told], count[~told])]
-    anchor, ids, place, count = anchor[told], ids[told], place[told], count[told]
+    anchor, ids, place, count = (table.column(c).to_numpy() for c in FIELDS[:4])
+    open_ = table.column("_stretch").is_valid().to_numpy()
+    out = [(ids[~open_], place[~open_], count[~open_])]
+    anchor, ids, place, count = anchor[open_], ids[open_], place[open_], count[open_]
     if len(anchor):
-        joined = table.column("_bytes").filter(pa.array(told)).combine_chunks()
-        joined = joined.chunk(0) if isinstance(joined, pa.ChunkedArray) else joined
-        data = np.frombuffer(b"".join(joined.to_pylist()), np.uint8)
-        ends = np.cumsum(count + window - 1)
-        starts = ends - count - window + 1
-        content = hash_ranges(data, starts, ends)
-        first = _first_of_equals(content, ids, place)
+        content, texts = (table.column(c).filter(pa.array(open_)) for c in ("_stretch", "_bytes"))
+        first = _first_of_equals(content.to_numpy(), ids, place)
         out.append((ids[~first], place[~first], count[~first]))
-        # An anchor with one content is settled; the others are compared byte by byte.
-        at = np.flatnonzero(first)
+        # An anchor with one stretch is settled; the others are compared byte by byte.
+        at = np.flatnonzero(first & texts.is_valid().to_numpy())
         _, which, n = np.unique(anchor[at], return_inverse=True, return_counts=True)
         at = at[n[which] > 1]
         at = at[np.lexsort((place[at], place[at] & _LOW, ids[at]))]
         if len(at):
+            text = np.frombuffer(b"".join(texts.take(pa.array(at)).to_pylist()), np.uint8)
             size = count[at] + window - 1
-            edge = np.cumsum(size)
-            text = data[np.repeat(starts[at] - edge + size, size) + np.arange(edge[-1])]
-            begin = edge - size
+            begin = np.cumsum(size) - size
             order = suffix_array(text)
             # Compared afresh once per window length, the values tell right up to a window's length everywhere.
             prefix = permuted_common_prefixes(text, order, np.arange(0, len(text), window), 2 * window)
@@ -122,15 +123,15 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             if sum(b.num_rows for b in held) < CHUNK_ROWS:
                 continue
             table = pa.Table.from_batches(held)
-            deal = table.column("_deal").to_numpy()
-            last = int(np.searchsorted(deal, deal[-1]))  # the last anchor may go on in the next batch
+            anchor = table.column("_anchor").to_numpy()
+            last = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
             held = table.slice(last).combine_chunks().to_batches()
             if last:
                 yield _repeats(table.slice(0, last), window)
         if held:
             yield _repeats(pa.Table.from_batches(held), window)
 
-    found = stretches(texts, window).repartition("_deal").sortWithinPartitions("_deal").mapInArrow(run, "_id long, _place long, _count long")
+    found = shard_rows(texts, window).repartition("_anchor").sortWithinPartitions("_anchor").mapInArrow(run, "_id long, _place long, _count long")
     return found.groupBy("_id", F.shiftrightunsigned("_place", 32).alias("_short")).agg(
         F.collect_list(F.struct(F.col("_place").bitwiseAND(_LOW).alias("start"), F.col("_count").alias("count"))).alias("_runs")
     )
