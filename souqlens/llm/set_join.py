@@ -88,22 +88,35 @@ def common_shingles(texts: DataFrame, k: int) -> np.ndarray:
 
 
 def described_sets(texts: DataFrame, k: int) -> DataFrame:
-    """``_id``, ``_key``, ``_set`` (hash of the set), ``_size`` and ``_parity`` of every text."""
+    """``_id``, ``_key``, ``_set`` (hash of the set), ``_size``, ``_parity`` and ``_wide`` of every text.
+
+    ``_parity`` has the same width for all sets. Long sets would fill it, so
+    they also have ``_wide``, with at least two bits a shingle; it is null for others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for top, end, data, rows in slices(batch.column("_text")):
                 grams, bounds = shingle_sets(data, rows, k)
-                size, width = np.diff(bounds), 64 * PARITY_WORDS
-                bit = (grams & np.uint64(width - 1)).astype(np.int64) + width * np.repeat(np.arange(len(size)), size)
-                odd = np.packbits((np.bincount(bit, minlength=width * len(size)) & 1).astype(bool).reshape(-1, width), axis=1)
-                parity = pa.array([row.tobytes() for row in odd], pa.binary())
+                size, least = np.diff(bounds), 64 * PARITY_WORDS
+                width = least << np.ceil(np.log2(np.maximum(2 * size / least, 1))).astype(np.int64)
+                edge = np.concatenate([[0], np.cumsum(width)])
+                bit = (grams & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64) + np.repeat(edge[:-1], size)
+                odd = np.packbits((np.bincount(bit, minlength=edge[-1]) & 1).astype(bool))
+                bits = [odd[a:b] for a, b in zip(edge[:-1] // 8, edge[1:] // 8)]
+                parity = pa.array([folded(row, least // 8).tobytes() for row in bits], pa.binary())
+                wide = pa.array([row.tobytes() if len(row) > least // 8 else None for row in bits], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("_id")[top:end], batch.column("_key")[top:end], pa.array(_set_hash(grams, bounds)), pa.array(size), parity],
-                    ["_id", "_key", "_set", "_size", "_parity"],
+                    [batch.column("_id")[top:end], batch.column("_key")[top:end], pa.array(_set_hash(grams, bounds)), pa.array(size), parity, wide],
+                    ["_id", "_key", "_set", "_size", "_parity", "_wide"],
                 )
 
-    return texts.mapInArrow(run, "_id long, _key long, _set long, _size long, _parity binary")
+    return texts.mapInArrow(run, "_id long, _key long, _set long, _size long, _parity binary, _wide binary")
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The parity bits that the same set has in only ``size`` bytes."""
+    return bits if len(bits) == size else np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
 
 
 def index_entries(texts: DataFrame, k: int, percent: int, common: np.ndarray, shared: np.ndarray | None = None) -> DataFrame:
@@ -134,29 +147,56 @@ def index_entries(texts: DataFrame, k: int, percent: int, common: np.ndarray, sh
 
 
 def whole_sets(texts: DataFrame, k: int, wanted: np.ndarray) -> DataFrame:
-    """``_set``, ``_size`` and ``_grams`` of the sets whose hash is in the sieve ``wanted``."""
+    """``_set``, ``_size`` and ``_grams`` of the texts whose ``_row`` is in the sieve ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
+            batch = batch.filter(pa.array(sifted(wanted, batch.column("_row").to_numpy().view(np.uint64))))
             for _, _, data, rows in slices(batch.column("_text")):
                 grams, bounds = shingle_sets(data, rows, k)
                 names = _set_hash(grams, bounds)
-                rows_wanted = [i for i in np.flatnonzero(sifted(wanted, names.view(np.uint64))) if not (names[i] in seen or seen.add(names[i]))]
-                sets = [grams[bounds[i] : bounds[i + 1]].view(np.int64) for i in rows_wanted]
+                new = [i for i, name in enumerate(names.tolist()) if not (name in seen or seen.add(name))]
+                sets = [grams[bounds[i] : bounds[i + 1]].view(np.int64) for i in new]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[rows_wanted], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                    [pa.array(names[new], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
                     ["_set", "_size", "_grams"],
                 )
 
-    return texts.select("_text").mapInArrow(run, "_set long, _size long, _grams array<long>").dropDuplicates(["_set"])
+    rows = texts.select(F.xxhash64("_id", "_key").alias("_row"), "_text")
+    return rows.mapInArrow(run, "_set long, _size long, _grams array<long>").dropDuplicates(["_set"])
 
 
-def exact_links(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``_a``, ``_b``) whose sets have a Jaccard similarity of ``percent`` or more."""
-    pairs = stored(pairs)
-    wanted = sieve(pairs.select(F.explode(F.array("_a", "_b")).alias("_set")), "_set")
-    sets = stored(whole_sets(texts, k, wanted))
+def near_when_wide(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those of long sets that their wide parity bits rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for p, q, n, m in zip(*(batch.column(c).to_pylist() for c in ("_p", "_q", "_n", "_m"))):
+                if p is None or q is None:
+                    near.append(True)
+                    continue
+                x, y = np.frombuffer(p, np.uint8), np.frombuffer(q, np.uint8)
+                size = min(len(x), len(y))
+                apart = int(np.bitwise_count(folded(x, size) ^ folded(y, size)).sum(dtype=np.int64))
+                near.append((100 + percent) * apart <= (100 - percent) * (n + m))
+            yield batch.select(["_a", "_b"]).filter(pa.array(near, pa.bool_()))
+
+    wide = index.filter("_wide is not null").select("_set", "_size", "_wide").dropDuplicates(["_set"])
+    a, b = wide.toDF("_a", "_n", "_p"), wide.toDF("_b", "_m", "_q")
+    return pairs.join(a, "_a", "left").join(b, "_b", "left").mapInArrow(run, "_a long, _b long")
+
+
+def exact_links(pairs: DataFrame, index: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``_a``, ``_b``) whose sets have a Jaccard similarity of ``percent`` or more.
+
+    One text of every set in ``pairs`` is shingled again; ``index`` says which.
+    """
+    pairs = stored(near_when_wide(pairs, index, percent))
+    named = pairs.select(F.explode(F.array("_a", "_b")).alias("_set")).distinct()
+    first = index.join(named, "_set").groupBy("_set").agg(F.min(F.struct("_id", "_key")).alias("_first"))
+    sets = stored(whole_sets(texts, k, sieve(first.select(F.xxhash64("_first._id", "_first._key").alias("_row")), "_row")))
     a = sets.select(F.col("_set").alias("_a"), F.col("_size").alias("_n"), F.col("_grams").alias("_x"))
     b = sets.select(F.col("_set").alias("_b"), F.col("_size").alias("_m"), F.col("_grams").alias("_y"))
     both = F.size(F.array_intersect("_x", "_y")).cast("long")
@@ -238,7 +278,7 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     leaders = lists.groupBy("_gram").agg(F.min("_set").alias("_b"), F.max("_set").alias("_last")).filter("_b < _last")
     lists = stored(lists.join(stored(leaders.drop("_last")), "_gram").distinct())
     to_leader = lists.filter("_set != _b").select(F.col("_set").alias("_a"), "_b").distinct()
-    links = stored(exact_links(_near(to_leader, sets, percent), texts, k, percent))
+    links = stored(exact_links(_near(to_leader, sets, percent), index, texts, k, percent))
     for closest in (True, False):
         parts = stored(components(links))
         rows = (
@@ -246,9 +286,9 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
             .join(parts.withColumnRenamed("_node", "_set"), "_set", "left")
             .withColumn("_component", F.coalesce("_component", "_set"))
         )
-        links = stored(links.unionAll(exact_links(pairs_across(rows, sets, percent, closest), texts, k, percent)))
+        links = stored(links.unionAll(exact_links(pairs_across(rows, sets, percent, closest), index, texts, k, percent)))
     parts = components(links).withColumnRenamed("_node", "_set")
-    index = index.drop("_parity").join(stored(parts), "_set", "left").withColumn("_component", F.coalesce("_component", "_set"))
+    index = index.drop("_parity", "_wide").join(stored(parts), "_set", "left").withColumn("_component", F.coalesce("_component", "_set"))
     lowest = stored(index.filter("_size > 0").groupBy("_component").agg(F.min("_id").alias("_low")))
     return index.join(lowest, "_component", "left").select(
         "_id", "_key", F.col("_size").alias("n_shingles"), F.coalesce("_low", "_id").alias("component_id")
