@@ -11,7 +11,7 @@ First every set is compared with one leader of each of its lists, which
 settles groups of copies in as many comparisons as they have members. Later
 passes derive answers from these: members of one component need no further
 comparison, so only pairs across components are left, at first the closest
-pair for two components of a list, then all that remain.
+pair for two components of a list, then all others of the lists that had more.
 """
 
 from __future__ import annotations
@@ -208,10 +208,11 @@ def pairs_across(lists: DataFrame, sets: DataFrame, percent: int, closest: bool)
 
     ``lists`` has ``_gram``, ``_set`` and ``_component``; ``sets`` has ``_set``,
     ``_size`` and ``_parity``. With ``closest``, only the pair with the fewest differing
-    bits is returned for two components of a list.
+    bits is returned for two components of a block; lists in which this left out
+    others are returned as rows with only ``_gram``.
     """
 
-    def in_list(names: np.ndarray, size: np.ndarray, bits: np.ndarray, part: np.ndarray) -> Iterator[np.ndarray]:
+    def in_list(names: np.ndarray, size: np.ndarray, bits: np.ndarray, part: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
         order = np.argsort(size, kind="stable")
         names, size, bits, part = names[order], size[order], bits[order], part[order]
         for a in range(0, len(names) - 1, BLOCK):
@@ -224,14 +225,15 @@ def pairs_across(lists: DataFrame, sets: DataFrame, percent: int, closest: bool)
             apart = np.concatenate([np.bitwise_count(bits[i[s : s + 65536]] ^ bits[j[s : s + 65536]]).sum(axis=1, dtype=np.int64) for s in range(0, len(i), 65536)] or [i])
             ok = (100 + percent) * apart <= (100 - percent) * (size[i] + size[j])
             i, j, apart = i[ok], j[ok], apart[ok]
-            if closest and len(i):
+            found = len(i)
+            if closest and found:
                 low, high = np.minimum(part[i], part[j]), np.maximum(part[i], part[j])
                 order = np.lexsort((apart, high, low))
                 low, high = low[order], high[order]
                 first = np.ones(len(order), bool)
                 first[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
                 i, j = i[order][first], j[order][first]
-            yield np.stack([np.maximum(names[i], names[j]), np.minimum(names[i], names[j])], axis=1)
+            yield np.stack([np.maximum(names[i], names[j]), np.minimum(names[i], names[j])], axis=1), len(i) < found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(table: pa.Table) -> pa.RecordBatch:
@@ -239,9 +241,22 @@ def pairs_across(lists: DataFrame, sets: DataFrame, percent: int, closest: bool)
             edges = np.concatenate([[0], np.flatnonzero(gram[1:] != gram[:-1]) + 1, [len(gram)]])
             names, size, part = (table.column(c).to_numpy() for c in ("_set", "_size", "_component"))
             bits = np.frombuffer(b"".join(table.column("_parity").to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
-            links = [x for s, e in zip(edges, edges[1:]) for x in in_list(names[s:e], size[s:e], bits[s:e], part[s:e])]
-            links = np.unique(np.concatenate(links), axis=0) if links else np.zeros((0, 2), np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["_a", "_b"])
+            links, open_lists = [np.zeros((0, 2), np.int64)], set()
+            for s, e in zip(edges, edges[1:]):
+                for pairs, more in in_list(names[s:e], size[s:e], bits[s:e], part[s:e]):
+                    links.append(pairs)
+                    if more:
+                        open_lists.add(int(gram[s]))
+            a, b = np.unique(np.concatenate(links), axis=0).T
+            none = lambda n: pa.nulls(n, pa.int64())
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.concat_arrays([pa.array(a), none(len(open_lists))]),
+                    pa.concat_arrays([pa.array(b), none(len(open_lists))]),
+                    pa.concat_arrays([none(len(a)), pa.array(sorted(open_lists), pa.int64())]),
+                ],
+                ["_a", "_b", "_gram"],
+            )
 
         held: pa.Table | None = None
         for batch in batches:
@@ -259,7 +274,9 @@ def pairs_across(lists: DataFrame, sets: DataFrame, percent: int, closest: bool)
 
     several = lists.groupBy("_gram").agg(F.min("_component").alias("_low"), F.max("_component").alias("_high")).filter("_low < _high")
     rows = lists.join(several.select("_gram"), "_gram").join(sets, "_set").select("_gram", "_set", "_size", "_parity", "_component")
-    return rows.repartition("_gram").sortWithinPartitions("_gram").mapInArrow(run, "_a long, _b long").distinct()
+    # Partitioned by a hash of the gram: a plain "_gram" matches the join below, so Spark would drop the
+    # exchange, and adaptive execution could then split a list over tasks.
+    return rows.repartition(F.xxhash64("_gram")).sortWithinPartitions("_gram").mapInArrow(run, "_a long, _b long, _gram long")
 
 
 def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
@@ -273,7 +290,9 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     index = stored(described_sets(texts, k))
     sets = index.filter("_size > 0").select("_set", "_size", "_parity").dropDuplicates(["_set"])
     common = common_shingles(texts, k)
-    shared = sieve(index_entries(texts, k, percent, common).groupBy("_gram").agg(F.count("*").alias("_n")).filter("_n > 1"), "_gram")
+    # A sieve only looks at the first bits, so 40 of them are enough to count by.
+    entries = index_entries(texts, k, percent, common).groupBy(F.col("_gram").bitwiseAND(-(1 << 24)).alias("_gram"))
+    shared = sieve(entries.agg(F.count("*").alias("_n")).filter("_n > 1"), "_gram")
     lists = stored(index_entries(texts, k, percent, common, shared))
     leaders = lists.groupBy("_gram").agg(F.min("_set").alias("_b"), F.max("_set").alias("_last")).filter("_b < _last")
     lists = stored(lists.join(stored(leaders.drop("_last")), "_gram").distinct())
@@ -286,7 +305,11 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
             .join(parts.withColumnRenamed("_node", "_set"), "_set", "left")
             .withColumn("_component", F.coalesce("_component", "_set"))
         )
-        links = stored(links.unionAll(exact_links(pairs_across(rows, sets, percent, closest), index, texts, k, percent)))
+        found = stored(pairs_across(rows, sets, percent, closest))
+        pairs = found.filter("_a is not null").select("_a", "_b").distinct()
+        links = stored(links.unionAll(exact_links(pairs, index, texts, k, percent)))
+        # All pairs of the other lists have been compared by now.
+        lists = lists.join(found.filter("_gram is not null").select("_gram"), "_gram", "left_semi")
     parts = components(links).withColumnRenamed("_node", "_set")
     index = index.drop("_parity", "_wide").join(stored(parts), "_set", "left").withColumn("_component", F.coalesce("_component", "_set"))
     lowest = stored(index.filter("_size > 0").groupBy("_component").agg(F.min("_id").alias("_low")))
