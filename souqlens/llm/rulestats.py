@@ -56,6 +56,8 @@ def slice_stats(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     words inside 5-word windows that occur twice or more in the text.
     """
     n = len(rows) - 1
+    if not len(data):
+        return np.zeros((n, len(COUNTS)), np.int64)
     starts, ends, words = word_bounds(data, rows)
     row_of = np.repeat(np.arange(n), np.diff(words))
     salt = mix(np.arange(1, n + 1, dtype=np.uint64))
