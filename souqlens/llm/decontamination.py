@@ -1,10 +1,10 @@
-"""Finding benchmark items in documents: rare n-gram seeds and Smith-Waterman alignment.
+"""Finding benchmark items in documents: n-gram seeds and Smith-Waterman alignment.
 
-Of each test item's word n-grams, the half that fewest documents contain are
-its seeds; an edited copy still has some of them, while chance matches are
-few. Passages of documents around seeds are joined with the items that own
-them, and a local alignment of the words scores each pair, so that replaced,
-inserted and dropped words only lower the score.
+All word n-grams of a test item are its seeds, since nobody knows which of them
+an edited copy still has. Passages of documents around seeds are joined with
+the items that own them. Pairs with too few words in common leave; a local
+alignment of the words scores all others, so that replaced, inserted and
+dropped words only lower the score.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.llm.corpus import NULL_ID, documents, keyed, sieve, sifted, stored
@@ -55,33 +55,6 @@ def _item_words(items: DataFrame) -> DataFrame:
     return items.selectExpr("cast(item_id as long) item_id", "text").mapInArrow(run, "item_id long, _words array<long>, _grams array<long>")
 
 
-def rare_seeds(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    """The half of each item's ``_gram`` rows that fewest documents contain, counted over all ``docs``."""
-    bits = sieve(grams, "_gram")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, rows in slices(batch.column("_text")):
-                words, first = _words(data, rows)
-                found = hash_runs(words, NGRAM)
-                at = np.flatnonzero(sifted(bits, found))
-                row = np.searchsorted(first, at, side="right") - 1
-                at, row = at[at + NGRAM <= first[row + 1]], row[at + NGRAM <= first[row + 1]]
-                pairs = np.unique(np.stack([found[at], row.astype(np.uint64)]), axis=1)
-                gram, n = np.unique(pairs[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n.astype(np.int64))], ["_gram", "_n"])
-
-    seen = docs.select("_text").mapInArrow(count, "_gram long, _n long").groupBy("_gram").agg(F.sum("_n").alias("_docs"))
-    by_item = Window.partitionBy("item_id")
-    return (
-        grams.join(seen, "_gram", "left")
-        .withColumn("_rank", F.row_number().over(by_item.orderBy(F.coalesce("_docs", F.lit(0)), "_gram")))
-        .withColumn("_all", F.count("*").over(by_item))
-        .filter("2 * _rank <= _all + 1")
-        .select("item_id", "_gram")
-    )
-
-
 def passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
     """Word hashes within ``reach`` words of seeds, one row per passage, with the seeds in it."""
     bits = sieve(seeds, "_gram")
@@ -130,13 +103,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
 
     Returns ``doc_id``, ``item_id``, ``score`` (alignment score over the item's
     words, 1 for a verbatim copy) and ``end_word`` (where the copy ends), one
-    row per pair that scores ``least`` or more. Null texts and items with fewer
-    than three words match nothing; repeated rows give one result.
+    row per pair that scores ``least`` or more. A copy is found as long as three
+    words in a row are left of the item. Null texts and items with fewer than
+    three words match nothing; repeated rows give one result.
     """
     texts = keyed(docs).select("_id", "_text")
     items = stored(_item_words(benchmark))
     reach = items.agg(F.max(F.size("_words"))).first()[0]
-    seeds = stored(rare_seeds(texts, items.select("item_id", F.explode("_grams").alias("_gram")).distinct()))
+    seeds = stored(items.select("item_id", F.explode("_grams").alias("_gram")).distinct())
     found = stored(passages(texts, seeds, reach or 0))
     pairs = (
         found.select("_id", "_start", F.explode("_grams").alias("_gram"))
@@ -151,8 +125,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
         for batch in batches:
             scores, ends = [], []
             for words, passage, start in zip(batch.column("_words"), batch.column("_passage"), batch.column("_start").to_pylist()):
-                best, end = align(words.values.to_numpy(), passage.values.to_numpy())
-                scores.append(best / len(words.values))
+                item, near = words.values.to_numpy(), passage.values.to_numpy()
+                # Only equal words gain, so the score is at most their share of the item.
+                best, end = align(item, near) if np.isin(item, near).sum() >= least * len(item) else (0.0, 0)
+                scores.append(best / len(item))
                 ends.append(start + end)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_id"), batch.column("item_id"), pa.array(scores, pa.float64()), pa.array(ends, pa.int64())],

@@ -117,6 +117,16 @@ def test_leaks_are_found_when_edited(spark, docs, rows):
     assert set(found) == {(1000, 7), (1001, 7)} and found[1000, 7] == 1 > found[1001, 7]
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_leaks_are_found_when_many_words_are_replaced(spark, docs, every):
+    words = [f"{a}{b}" for a in ("river", "stone", "cloud", "lamp", "field") for b in ("ton", "mark", "let", "wick", "by", "ham", "den", "sey")]
+    edited = [f"other{i}" if i % every == every - 1 else w for i, w in enumerate(words)]
+    more = spark.createDataFrame([(1000, " ".join(edited), "", "", "")], SCHEMA)
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontamination.find_leaks(docs.unionAll(more), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1000, 7)] and 0.5 <= found[0]["score"] < 1
+
+
 def test_quality_and_toxicity_on_labelled_rows(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice(["ba", "lo", "mi", "te", "ru", "sa"]) for _ in range(rng.randint(1, 4)))
