@@ -32,8 +32,8 @@ def stretches(items: np.ndarray, rows: np.ndarray, k: int, window: int) -> tuple
     return anchors, hash_spans(items, start, start + count + window - 1), start, count
 
 
-def anchor_sieves(docs: DataFrame, find) -> tuple[np.ndarray, np.ndarray]:
-    """Sieves of the anchors that occur at least twice, and of those whose stretches differ.
+def anchor_sieves(docs: DataFrame, find, most: int | None = None) -> tuple[np.ndarray, ...]:
+    """Sieves of the anchors that occur at least twice, of those whose stretches differ and, given ``most``, of those with more.
 
     ``find`` maps a slice of texts to its anchors and the hashes of their stretches.
     """
@@ -54,8 +54,9 @@ def anchor_sieves(docs: DataFrame, find) -> tuple[np.ndarray, np.ndarray]:
     counts = seen.groupBy("_anchor").agg(
         F.count("*").alias("_n"), F.max("_more").alias("_more"), F.min("_stretch").alias("_low"), F.max("_stretch").alias("_high")
     )
-    repeated = stored(counts.filter("_n > 1 or _more").select("_anchor", F.expr("_low < _high").alias("_differ")))
-    return sieve(repeated, "_anchor"), sieve(repeated.filter("_differ"), "_anchor")
+    repeated = stored(counts.filter("_n > 1 or _more").select("_anchor", F.expr("_low < _high").alias("_differ"), "_n"))
+    several = sieve(repeated, "_anchor"), sieve(repeated.filter("_differ"), "_anchor")
+    return several if most is None else (*several, sieve(repeated.filter(F.col("_differ") & (F.col("_n") > most)), "_anchor"))
 
 
 def _words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

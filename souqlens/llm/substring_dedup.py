@@ -9,6 +9,10 @@ so that a passage in very many documents sends few rows. Only stretches that
 differ around a shared anchor send their bytes. They go into the shard's suffix
 array, built by induced sorting: neighbours with a common prefix of a window's
 length are equal windows, and all but the first in document order are repeats.
+
+A short phrase in very many documents, each with other text around it, would
+make one huge shard. The stretches around such an anchor are cut into single
+windows instead, each dealt and compared by its own hash.
 """
 
 from __future__ import annotations
@@ -24,11 +28,13 @@ from pyspark.sql import functions as F
 from souqlens.llm.corpus import NULL_ID, documents, keyed, sifted
 from souqlens.llm.passage_dedup import anchor_sieves, stretches
 from souqlens.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from souqlens.llm.textarrays import BYTE_VALUE, slices
+from souqlens.llm.textarrays import BYTE_VALUE, hash_spans, slices
 
 ANCHOR_BYTES = 32
 #: Stretches that a task sorts at once, unless a single anchor has more.
 CHUNK_ROWS = 50_000
+#: An anchor with more stretches than this is dealt by single windows.
+MAX_STRETCHES = 10_000
 
 FIELDS = ["_anchor", "_id", "_place", "_count", "_stretch", "_bytes"]
 _LOW = 0xFFFFFFFF
@@ -46,10 +52,11 @@ def shard_rows(texts: DataFrame, window: int) -> DataFrame:
     """Stretches around repeated anchors, dealt by ``_anchor``.
 
     Those without a hash in ``_stretch`` are known repeats of an earlier one;
-    only those of anchors whose stretches differ have ``_bytes``.
+    only those of anchors whose stretches differ have ``_bytes``. Of anchors
+    with more than ``MAX_STRETCHES``, every window is a row, dealt by its hash.
     """
     find = lambda data, rows: stretches(BYTE_VALUE[data], rows, ANCHOR_BYTES, window)
-    repeated, differ = anchor_sieves(texts, lambda data, rows: find(data, rows)[:2])
+    repeated, differ, crowded = anchor_sieves(texts, lambda data, rows: find(data, rows)[:2], MAX_STRETCHES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,10 +65,18 @@ def shard_rows(texts: DataFrame, window: int) -> DataFrame:
                 found = find(data, rows)
                 seed = sifted(repeated, found[0])
                 anchor, content, start, count = (x[seed] for x in found)
+                single = sifted(crowded, anchor)
+                if single.any():
+                    parts = count[single]
+                    at = np.repeat(start[single] - np.cumsum(parts) + parts, parts) + np.arange(parts.sum())
+                    alone = hash_spans(BYTE_VALUE[data], at, at + window)
+                    more = (alone, alone, at, np.ones_like(at))
+                    anchor, content, start, count = (np.concatenate([x[~single], y]) for x, y in zip((anchor, content, start, count), more))
+                single = np.arange(len(anchor)) >= np.count_nonzero(~single)
                 row = np.searchsorted(rows, start, side="right") - 1
                 own, place = ids[top + row], (keys[top + row] << 32) | (start - rows[row])
                 first = _first_of_equals(content, own, place)
-                told = first & sifted(differ, anchor)
+                told = first & ~single & sifted(differ, anchor)
                 raw = data.tobytes()
                 text = [raw[s : s + c + window - 1] if t else None for s, c, t in zip(start.tolist(), count.tolist(), told.tolist())]
                 content = content.view(np.int64)

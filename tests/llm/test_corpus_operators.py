@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from souqlens.llm import (
+    corpus,
     decontamination,
     isolation,
     line_dedup,
@@ -71,6 +72,18 @@ def test_substring_dedup(docs, rows):
     assert {r[0]: tuple(r)[1:] for r in out} == restated.without_repeated_strings(rows)
 
 
+def test_phrase_with_other_text_around_it_makes_no_large_shard(spark):
+    rng = random.Random(8)
+    phrase = "".join(rng.choice("abcdefgh ") for _ in range(90))
+    noise = lambda: "".join(rng.choices("mnopqrst ", k=40))
+    rows = [(i, noise() + phrase + ("the same end of some texts" if i % 50 == 0 else noise())) for i in range(15_000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    shards = substring_dedup.shard_rows(corpus.keyed(texts), 100).filter("_bytes is not null").groupBy("_anchor").count()
+    assert shards.agg({"count": "max"}).first()[0] <= 10_000
+    out = substring_dedup.dedup_substrings(texts).collect()
+    assert {r[0]: tuple(r)[1:] for r in out} == restated.without_repeated_strings(rows)
+
+
 def test_similar_sets(docs, rows):
     out = set_join.link_similar(docs).collect()
     assert {r["_id"]: (r["n_shingles"], r["component_id"]) for r in out} == restated.similar_groups(rows)
