@@ -33,6 +33,10 @@ PARITY_WORDS = 16
 MAX_COMPARED = 4_000_000
 #: Rows of a list that are compared with the rest of it at once.
 BLOCK = 128
+#: Sets that a long list is cut into blocks of; each pair of blocks is compared on its own.
+LIST_BLOCK = 4096
+#: Pairs that a task gathers before it hands them on.
+MAX_PAIRS = 1_000_000
 
 
 def shingle_sets(data: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -209,18 +213,20 @@ def pairs_across(lists: DataFrame, sets: DataFrame, percent: int, closest: bool)
     ``lists`` has ``_gram``, ``_set`` and ``_component``; ``sets`` has ``_set``,
     ``_size`` and ``_parity``. With ``closest``, only the pair with the fewest differing
     bits is returned for two components of a block; lists in which this left out
-    others are returned as rows with only ``_gram``.
+    others are returned as rows with only ``_gram``. Long lists are cut into blocks
+    whose pairs are spread over tasks. A pair or list may be returned several times.
     """
 
-    def in_list(names: np.ndarray, size: np.ndarray, bits: np.ndarray, part: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+    def in_list(names: np.ndarray, size: np.ndarray, bits: np.ndarray, part: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
         order = np.argsort(size, kind="stable")
-        names, size, bits, part = names[order], size[order], bits[order], part[order]
+        names, size, bits, part, side = names[order], size[order], bits[order], part[order], side[order]
         for a in range(0, len(names) - 1, BLOCK):
             # Sorted by size, so all beyond this position are too large for the block.
             b = int(np.searchsorted(size * percent, 100 * size[min(a + BLOCK, len(size)) - 1], side="right"))
             i, j = np.nonzero((part[a : a + BLOCK, None] != part[None, a:b]) & (np.arange(min(BLOCK, len(names) - a))[:, None] < np.arange(b - a)[None, :]))
             i, j = i + a, j + a
-            ok = 100 * size[i] >= percent * size[j]
+            # Sets of one side meet where their block is compared with itself; there, all sides are 0.
+            ok = (100 * size[i] >= percent * size[j]) & ((side[i] != side[j]) | (side[i] == 0))
             i, j = i[ok], j[ok]
             apart = np.concatenate([np.bitwise_count(bits[i[s : s + 65536]] ^ bits[j[s : s + 65536]]).sum(axis=1, dtype=np.int64) for s in range(0, len(i), 65536)] or [i])
             ok = (100 + percent) * apart <= (100 - percent) * (size[i] + size[j])
@@ -236,18 +242,8 @@ def pairs_across(lists: DataFrame, sets: DataFrame, percent: int, closest: bool)
             yield np.stack([np.maximum(names[i], names[j]), np.minimum(names[i], names[j])], axis=1), len(i) < found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(table: pa.Table) -> pa.RecordBatch:
-            gram = table.column("_gram").to_numpy()
-            edges = np.concatenate([[0], np.flatnonzero(gram[1:] != gram[:-1]) + 1, [len(gram)]])
-            names, size, part = (table.column(c).to_numpy() for c in ("_set", "_size", "_component"))
-            bits = np.frombuffer(b"".join(table.column("_parity").to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
-            links, open_lists = [np.zeros((0, 2), np.int64)], set()
-            for s, e in zip(edges, edges[1:]):
-                for pairs, more in in_list(names[s:e], size[s:e], bits[s:e], part[s:e]):
-                    links.append(pairs)
-                    if more:
-                        open_lists.add(int(gram[s]))
-            a, b = np.unique(np.concatenate(links), axis=0).T
+        def handed_on(links: list[np.ndarray], open_lists: set[int]) -> pa.RecordBatch:
+            a, b = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *links]), axis=0).T
             none = lambda n: pa.nulls(n, pa.int64())
             return pa.RecordBatch.from_arrays(
                 [
@@ -258,25 +254,61 @@ def pairs_across(lists: DataFrame, sets: DataFrame, percent: int, closest: bool)
                 ["_a", "_b", "_gram"],
             )
 
+        def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            gram, cell = table.column("_gram").to_numpy(), table.column("_cell").to_numpy()
+            edges = np.concatenate([[0], np.flatnonzero((gram[1:] != gram[:-1]) | (cell[1:] != cell[:-1])) + 1, [len(gram)]])
+            names, size, part, side = (table.column(c).to_numpy() for c in ("_set", "_size", "_component", "_side"))
+            bits = np.frombuffer(b"".join(table.column("_parity").to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
+            links, open_lists, n = [], set(), 0
+            for s, e in zip(edges, edges[1:]):
+                for pairs, more in in_list(names[s:e], size[s:e], bits[s:e], part[s:e], side[s:e]):
+                    links.append(pairs)
+                    n += len(pairs)
+                    if more:
+                        open_lists.add(int(gram[s]))
+                    if n >= MAX_PAIRS:
+                        yield handed_on(links, open_lists)
+                        links, open_lists, n = [], set(), 0
+            yield handed_on(links, open_lists)
+
         held: pa.Table | None = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
-            gram = table.column("_gram").to_numpy()
-            last = int(np.searchsorted(gram, gram[-1]))  # the last list may go on in the next batch
+            gram, cell = table.column("_gram").to_numpy(), table.column("_cell").to_numpy()
+            # The last list or pair of blocks may go on in the next batch.
+            last = int(np.flatnonzero((gram == gram[-1]) & (cell == cell[-1]))[0])
             held = table.slice(last)
             if last:
-                yield found(table.slice(0, last))
+                yield from found(table.slice(0, last))
         if held is not None:
-            yield found(held)
+            yield from found(held)
+
+    return compared_blocks(lists, sets).mapInArrow(run, "_a long, _b long, _gram long")
 
-    several = lists.groupBy("_gram").agg(F.min("_component").alias("_low"), F.max("_component").alias("_high")).filter("_low < _high")
-    rows = lists.join(several.select("_gram"), "_gram").join(sets, "_set").select("_gram", "_set", "_size", "_parity", "_component")
+
+def compared_blocks(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of lists with several components, one row for every pair of blocks (``_cell``) that a set is compared in.
+
+    Lists of up to ``LIST_BLOCK`` sets are one block. ``_side`` is 0 where a
+    block is compared with itself, else it tells the two blocks apart.
+    """
+    several = lists.groupBy("_gram").agg(F.min("_component").alias("_low"), F.max("_component").alias("_high"), F.count("*").alias("_n"))
+    several = several.filter("_low < _high").select("_gram", F.ceil(F.col("_n") / LIST_BLOCK).alias("_blocks"))
+    rows = (
+        lists.join(several, "_gram")
+        .join(sets, "_set")
+        .withColumn("_own", F.expr("pmod(_set, _blocks)"))
+        .withColumn("_other", F.explode(F.expr("sequence(0L, _blocks - 1)")))
+        .withColumn("_cell", F.expr("least(_own, _other) * _blocks + greatest(_own, _other)"))
+        .withColumn("_side", F.expr("case when _own = _other then 0 when _own < _other then 1 else 2 end"))
+        .select("_gram", "_cell", "_side", "_set", "_size", "_parity", "_component")
+    )
     # Partitioned by a hash of the gram: a plain "_gram" matches the join below, so Spark would drop the
     # exchange, and adaptive execution could then split a list over tasks.
-    return rows.repartition(F.xxhash64("_gram")).sortWithinPartitions("_gram").mapInArrow(run, "_a long, _b long, _gram long")
+    return rows.repartition(F.xxhash64("_gram", "_cell")).sortWithinPartitions("_gram", "_cell")
 
 
 def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:

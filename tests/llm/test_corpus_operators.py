@@ -89,6 +89,20 @@ def test_similar_sets(docs, rows):
     assert {r["_id"]: (r["n_shingles"], r["component_id"]) for r in out} == restated.similar_groups(rows)
 
 
+def test_long_list_is_compared_in_blocks(spark):
+    n = 9_000  # sets of one list; only sets i and i + n / 2 are alike
+    rng = np.random.default_rng(4)
+    names = rng.permutation(10 * n)[:n].tolist()
+    bits = [rng.bytes(128) for _ in range(n // 2)] * 2
+    sets = spark.createDataFrame(list(zip(names, [400] * n, bits)), "_set long, _size long, _parity binary")
+    lists = sets.selectExpr("7L _gram", "_set", "_set _component")
+    blocks = set_join.compared_blocks(lists, sets).groupBy("_gram", "_cell").count()
+    assert blocks.agg({"count": "max"}).first()[0] < n
+    want = {(max(p), min(p)) for p in zip(names, names[n // 2 :])}
+    for closest in (True, False):
+        assert {(r["_a"], r["_b"]) for r in set_join.pairs_across(lists, sets, 75, closest).filter("_a is not null").collect()} == want
+
+
 def test_suffix_array_is_the_sorted_order():
     rng = np.random.default_rng(1)
     for _ in range(50):
