@@ -1,9 +1,10 @@
 """Toxicity scores from a subsequence string kernel, Nyström landmarks and a linear support vector machine.
 
 The kernel compares two words by their common subsequences of four letters;
-a subsequence counts less the more characters lie between its letters. Words
-with inserted characters or other endings therefore stay similar to the
-insults they hide. A support vector machine learns, in the space spanned by a
+a subsequence counts less the more letters lie between its own. Other
+characters count for nothing, and letters that stand alone one after another
+are one word. Words spelt out, with inserted characters or with other endings
+therefore stay similar to the insults they hide. A support vector machine learns, in the space spanned by a
 few landmark words, to part words typical of toxic sentences from others. Its
 decision is linear in the subsequences, so scoring a text needs one table
 lookup per subsequence and no comparison with landmarks. A sentence, and so a
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.llm.corpus import documents, stored, with_text_scores
-from souqlens.llm.textarrays import IS_SPACE, word_bounds
+from souqlens.llm.textarrays import word_bounds
 
 #: Labelled documents that words, machine and threshold are fitted on, at most.
 MAX_LABELLED = 20_000
@@ -28,12 +29,12 @@ MAX_TOXIC_WORDS = 1_000
 MAX_OTHER_WORDS = 6_000
 LANDMARKS = 400
 
-#: Letters are 0 to 29: a-z, and four classes for bytes beyond ASCII. All else only fills gaps.
+#: Letters are 0 to 29: a-z, and four classes for bytes beyond ASCII. All else is passed over.
 GAP, START = 31, 30
 CODE = np.full(256, GAP, np.int32)
 CODE[97:123] = CODE[65:91] = np.arange(26)
 CODE[128:] = 26 + np.arange(128) % 4
-#: Letters of a subsequence, characters that it may span, and its weight per further character.
+#: Letters of a subsequence, letters of the word that it may span, and its weight per further letter.
 LETTERS = 4
 SPAN = 6
 DECAY = 0.6
@@ -60,32 +61,39 @@ def _found(code: np.ndarray, at: np.ndarray | slice, steps: tuple[int, ...], siz
 def subsequences(word: str) -> tuple[np.ndarray, np.ndarray]:
     """Codes and weights of the subsequences of one word."""
     code = CODE[np.frombuffer(word.encode(), np.uint8)]
+    code = code[code != GAP]
     codes, weights = [np.zeros(0, np.int64)], [np.zeros(0)]
     for head, several in ((0, STEPS), (START, FIRST)):
         for steps in several:
             n = max(len(code) - steps[-1], 0)
             found = _found(code, slice(None), steps, min(n, 1) if head else n, head)
-            found = found[_is_real(found)]
             codes.append(found)
             weights.append(np.full(len(found), DECAY ** (steps[-1] + 1 + (head > 0) - LETTERS)))
-    letters = min(int((code != GAP).sum()), 64)
-    return np.concatenate(codes), np.concatenate(weights) / _NORM[letters]
+    return np.concatenate(codes), np.concatenate(weights) / _NORM[min(len(code), 64)]
 
 
-def _is_real(codes: np.ndarray) -> np.ndarray:
-    """Whether no part of a code is a gap."""
-    return np.all([(codes >> (5 * i)) & 31 != GAP for i in range(LETTERS)], axis=0)
+def spelt_words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of words and each row's first word, where neighbours of one letter at most are one word."""
+    starts, ends, first = word_bounds(data, rows)
+    # Bytes that go on a character do not start a letter.
+    letters = np.concatenate([[0], np.cumsum((CODE[data] != GAP) & (data & 0xC0 != 0x80))])
+    single = letters[ends] - letters[starts] <= 1
+    new = np.ones(len(starts) + 1, bool)
+    new[1:-1] = ~(single[1:] & single[:-1])
+    new[first] = True
+    at = np.flatnonzero(new)
+    return starts[at[:-1]], ends[at[1:] - 1], np.searchsorted(at, first)
 
 
 def word_scores(table: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Inner product of every word's subsequences with ``table``."""
     code = CODE[data]
-    left = np.zeros(len(data), np.int32)
-    left[~IS_SPACE[data]] = np.repeat(ends, ends - starts)
-    left -= np.arange(len(data), dtype=np.int32)
-    total = np.zeros(len(data) + 1)
+    letters = np.concatenate([[0], np.cumsum(code != GAP)])
+    code, starts, ends = code[code != GAP], letters[starts], letters[ends]
+    left = np.repeat(ends, ends - starts) - np.arange(len(code))
+    total = np.zeros(len(code) + 1)
     for steps in STEPS:
-        size = len(data) - steps[-1]
+        size = len(code) - steps[-1]
         if size > 0:
             value = table[_found(code, slice(None), steps, size)]
             total[1 : size + 1] += value * (left[:size] > steps[-1]) * DECAY ** (steps[-1] + 1 - LETTERS)
@@ -94,8 +102,7 @@ def word_scores(table: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: n
     for steps in FIRST:
         some = np.flatnonzero(ends - starts > steps[-1])
         out[some] += table[_found(code, starts[some], steps, len(some), START)] * DECAY ** (steps[-1] + 2 - LETTERS)
-    letters = np.concatenate([[0], np.cumsum(code != GAP)])
-    return out / _NORM[np.minimum(letters[ends] - letters[starts], 64)]
+    return out / _NORM[np.minimum(ends - starts, 64)]
 
 
 def fit_machine(words: list[str], toxic: np.ndarray, weight: np.ndarray, landmarks: int = LANDMARKS) -> tuple[np.ndarray, float]:
@@ -196,7 +203,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = No
     table, bias = machine
 
     def highest(data: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-        starts, ends, first = word_bounds(data, rows)
+        starts, ends, first = spelt_words(data, rows)
         out = np.full(len(rows) - 1, -10.0)
         some = np.flatnonzero(np.diff(first))
         if len(some):

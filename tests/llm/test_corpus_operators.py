@@ -170,8 +170,12 @@ def test_quality_and_toxicity_on_labelled_rows(spark):
     assert {r["doc_id"]: r["kept"] for r in weak_quality.classify_quality(docs).collect()} == good
     judged = {r["doc_id"]: r["kept"] for r in isolation.judge_quality(docs, labels).collect()}
     assert sum(judged[i] == good[i] for i in good) >= 390
-    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, labels).collect()}
+    # Insults made up for the test, spelt out in ways that no labelled text has.
+    spelt = [mark.join(w) for w in INSULTS for mark in (".", "-", " ", "..", " * ")]
+    more = spark.createDataFrame([(1000 + i, f"bala mite {w} rusa lomi") for i, w in enumerate(spelt)], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs.unionAll(more), labels).collect()}
     assert sum((scores[i] >= 0.5) == bool(t) for i, _, _, t in made) >= 390
+    assert [w for i, w in enumerate(spelt) if scores[1000 + i] < 0.5] == []
 
 
 def test_null_ids_repeated_rows_and_empty_tables(spark):
