@@ -1,8 +1,10 @@
 """Finding benchmark items in documents: n-gram seeds and Smith-Waterman alignment.
 
-All word n-grams of a test item are its seeds, since nobody knows which of them
-an edited copy still has. Passages of documents around seeds are joined with
-the items that own them. Pairs with too few words in common leave; a local
+The seeds of a test item are the rarest half of its word n-grams, by how many
+items and then documents hold them, and all others that few items share: nobody
+knows which of them an edited copy still has, but a phrase of many items would
+pair each of them with every document that uses it. Passages of documents around seeds are joined
+with the items that own them. Pairs with too few words in common leave; a local
 alignment of the words scores all others, so that replaced, inserted and
 dropped words only lower the score.
 """
@@ -13,13 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souqlens.llm.corpus import NULL_ID, documents, keyed, sieve, sifted, stored
 from souqlens.llm.textarrays import IS_MARK, LOWER_VALUE, hash_ranges, hash_runs, slices, word_bounds
 
 NGRAM = 3
+#: An n-gram that more items hold is a common phrase: it is a seed only where it is among the rarest of an item.
+MAX_OWNERS = 10
 #: Costs of the alignment, where an equal word gains 1.
 MISMATCH, GAP = 0.5, 0.5
 
@@ -36,7 +40,7 @@ def _words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _item_words(items: DataFrame) -> DataFrame:
-    """``item_id``, ``_words`` and ``_grams`` of each item with at least ``NGRAM`` words."""
+    """``_item``, ``_words`` and ``_grams`` of each item with at least ``NGRAM`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,13 +50,13 @@ def _item_words(items: DataFrame) -> DataFrame:
                 for i in range(top, end):
                     own = words[first[i - top] : first[i - top + 1]]
                     if len(own) >= NGRAM:
-                        out[0].append(batch.column("item_id")[i].as_py())
+                        out[0].append(batch.column("_item")[i].as_py())
                         out[1].append(own.view(np.int64))
                         out[2].append(np.unique(hash_runs(own, NGRAM)).view(np.int64))
             kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, kinds)], ["item_id", "_words", "_grams"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, kinds)], ["_item", "_words", "_grams"])
 
-    return items.selectExpr("cast(item_id as long) item_id", "text").mapInArrow(run, "item_id long, _words array<long>, _grams array<long>")
+    return items.select("_item", "text").mapInArrow(run, "_item long, _words array<long>, _grams array<long>")
 
 
 def passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
@@ -83,6 +87,15 @@ def passages(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
     return docs.mapInArrow(cut, "_id long, _start long, _passage array<long>, _grams array<long>")
 
 
+def rare_seeds(grams: DataFrame, found: DataFrame) -> DataFrame:
+    """The n-grams of each item (``_item``, ``_gram``) that pair it with passages of ``found``."""
+    held = found.select(F.explode("_grams").alias("_gram")).groupBy("_gram").agg(F.count("*").alias("_passages"))
+    owners = grams.groupBy("_gram").agg(F.count("*").alias("_owners"))
+    place = F.percent_rank().over(Window.partitionBy("_item").orderBy("_owners", "_passages", "_gram"))
+    ranked = grams.join(held, "_gram", "left").join(owners, "_gram").withColumn("_place", place)
+    return ranked.filter((F.col("_place") <= 0.5) | (F.col("_owners") <= MAX_OWNERS)).select("_item", "_gram")
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best local alignment score (Smith-Waterman, linear gaps) and the passage position where it ends."""
     slope = GAP * np.arange(len(passage) + 1)
@@ -105,20 +118,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     words, 1 for a verbatim copy) and ``end_word`` (where the copy ends), one
     row per pair that scores ``least`` or more. A copy is found as long as three
     words in a row are left of the item. Null texts and items with fewer than
-    three words match nothing; repeated rows give one result.
+    three words match nothing; repeated rows give one result. An item without
+    an id is found like any other, and of several texts with one id the best
+    score counts.
     """
     texts = keyed(docs).select("_id", "_text")
-    items = stored(_item_words(benchmark))
+    names = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text", F.xxhash64("item_id", "text").alias("_item")).distinct())
+    items = stored(_item_words(names))
     reach = items.agg(F.max(F.size("_words"))).first()[0]
-    seeds = stored(items.select("item_id", F.explode("_grams").alias("_gram")).distinct())
-    found = stored(passages(texts, seeds, reach or 0))
+    grams = stored(items.select("_item", F.explode("_grams").alias("_gram")))
+    found = stored(passages(texts, grams, reach or 0))
+    seeds = stored(rare_seeds(grams, found))
     pairs = (
         found.select("_id", "_start", F.explode("_grams").alias("_gram"))
         .join(seeds, "_gram")
-        .select("_id", "_start", "item_id")
+        .select("_id", "_start", "_item")
         .distinct()
         .join(found.select("_id", "_start", "_passage"), ["_id", "_start"])
-        .join(items.select("item_id", "_words"), "item_id")
+        .join(items.select("_item", "_words"), "_item")
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +148,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
                 scores.append(best / len(item))
                 ends.append(start + end)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_id"), batch.column("item_id"), pa.array(scores, pa.float64()), pa.array(ends, pa.int64())],
-                ["_id", "item_id", "score", "end_word"],
+                [batch.column("_id"), batch.column("_item"), pa.array(scores, pa.float64()), pa.array(ends, pa.int64())],
+                ["_id", "_item", "score", "end_word"],
             )
 
-    scored = pairs.select("_id", "item_id", "_start", "_words", "_passage").mapInArrow(score, "_id long, item_id long, score double, end_word long")
-    best = scored.filter(F.col("score") >= least).groupBy("_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("_best"))
+    scored = pairs.select("_id", "_item", "_start", "_words", "_passage").mapInArrow(score, "_id long, _item long, score double, end_word long")
+    best = scored.filter(F.col("score") >= least).join(names.select("_item", "item_id"), "_item").groupBy("_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("_best"))
     return best.select(F.when(F.col("_id") != NULL_ID, F.col("_id")).alias("doc_id"), "item_id", "_best.score", "_best.end_word")
 
 

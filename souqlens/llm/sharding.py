@@ -23,7 +23,7 @@ PROBE_BITS = 10
 
 
 def byte_splitters(rows: DataFrame, shards: int, tolerance: float = 0.001) -> list[int]:
-    """Keys that part ``rows`` (``_place``, ``size``) into ``shards`` of equal bytes.
+    """The last key of each shard but the last, which part ``rows`` (``_place``, ``size``) into ``shards`` of equal bytes.
 
     A splitter is final when it misses its target by at most ``tolerance`` of
     a shard, or when no row lies between it and the target.
@@ -50,19 +50,19 @@ def byte_splitters(rows: DataFrame, shards: int, tolerance: float = 0.001) -> li
         still = {}
         for i, (cell, below) in open_at.items():
             target = total * i / shards
-            place = (cell + 1) << (bits + step)
+            last = ((cell + 1) << (bits + step)) - 1
             for probe, size, n in counts.get(cell, []):
                 if below + size < target:
                     below += size
                     continue
                 low, high = target - below, below + size - target
                 if min(low, high) <= allowed or n == 1 or bits == 0:
-                    place = (probe if low <= high else probe + 1) << bits
+                    last = ((probe if low <= high else probe + 1) << bits) - 1
                 else:
                     still[i] = (probe, below)
                 break
             if i not in still:
-                found[i] = place
+                found[i] = last
         open_at = still
     return [found[i] for i in range(1, shards)]
 
@@ -74,7 +74,7 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     as empty. Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` and
     ``slot``, the gapless position in the shard. Equal texts are neighbours
     and are parted only where a shard ends. Rows that agree in ``doc_id`` and
-    text always share a shard.
+    text always share a shard. No rows give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     # 39 bits of the text's hash above 24 bits of the id's.
@@ -88,7 +88,7 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
         place.alias("_place"),
     ))
     splitters = F.lit(byte_splitters(rows, shards)).cast("array<bigint>")
-    dealt = rows.withColumn("shard", F.size(F.filter(splitters, lambda s: s <= F.col("_place"))).cast("int"))
+    dealt = rows.withColumn("shard", F.size(F.filter(splitters, lambda s: s < F.col("_place"))).cast("int"))
     order = [F.col("_place"), F.col("doc_id").asc_nulls_first(), F.col("text_crc32")]
     placed = global_row_number(dealt, order, ["shard"], name="slot", materialize_input=False)
     return placed.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))

@@ -41,13 +41,28 @@ _LOW = 0xFFFFFFFF
 
 
 def _first_of_equals(key: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Which rows come first, by id and place in the text, among those with one key."""
+    """Which rows come first, by id and place in the text, among those with one key.
+
+    A repeated row of a document has the same id and place and comes first too.
+    """
     order = np.lexsort((place, place & _LOW, ids, key))
+    key, ids, place = key[order], ids[order], place[order]
+    head = np.arange(len(key))
+    head[1:][key[1:] == key[:-1]] = 0
+    head = np.maximum.accumulate(head)
     first = np.zeros(len(key), bool)
-    first[order] = np.append(True, key[order][1:] != key[order][:-1])[: len(key)]
+    first[order] = (ids == ids[head]) & (place == place[head])
     return first
 
 
+def _without_copies(table: pa.Table) -> pa.Table:
+    """One row per anchor, id and place: repeated rows of a document are one document."""
+    anchor, ids, place = (table.column(c).to_numpy() for c in FIELDS[:3])
+    order = np.lexsort((place, ids, anchor))
+    same = (anchor[order][1:] == anchor[order][:-1]) & (ids[order][1:] == ids[order][:-1]) & (place[order][1:] == place[order][:-1])
+    return table.take(pa.array(np.delete(order, np.flatnonzero(same) + 1))) if same.any() else table
+
+
 def shard_rows(texts: DataFrame, window: int) -> DataFrame:
     """Stretches around repeated anchors, dealt by ``_anchor``.
 
@@ -91,6 +106,7 @@ def shard_rows(texts: DataFrame, window: int) -> DataFrame:
 
 def _repeats(table: pa.Table, window: int) -> pa.RecordBatch:
     """Runs of repeated windows in the stretches of whole anchors: where each starts and how many windows it has."""
+    table = _without_copies(table)
     anchor, ids, place, count = (table.column(c).to_numpy() for c in FIELDS[:4])
     open_ = table.column("_stretch").is_valid().to_numpy()
     out = [(ids[~open_], place[~open_], count[~open_])]
@@ -158,8 +174,8 @@ def dedup_substrings(docs: DataFrame, window: int = 100) -> DataFrame:
     Earlier means in a document with a smaller ``doc_id`` or before it in the
     same one. Texts are taken as UTF-8 and judged as given. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256``.
-    Null texts are empty. A repeated row repeats an earlier one, so what it
-    shares with it is removed from both alike.
+    Null texts are empty. Rows that agree in id and text are one document and
+    never remove text from each other.
     """
     texts = keyed(docs)
     gone = repeated_windows(texts, window)

@@ -178,6 +178,28 @@ def test_quality_and_toxicity_on_labelled_rows(spark):
     assert [w for i, w in enumerate(spelt) if scores[1000 + i] < 0.5] == []
 
 
+def test_items_without_id_and_phrases_of_all_items(spark):
+    phrase = "as everybody in this town knows"
+    own = lambda i: " ".join(f"{w}{i}" for w in ("river", "stone", "cloud", "lamp", "field", "tower"))
+    items = spark.createDataFrame([(i or None, f"{phrase} {own(i)}") for i in range(40)], "item_id long, text string")
+    texts = spark.createDataFrame([(i, f"{phrase} nothing{i} of{i} note{i}" if i else f"{phrase} {own(0)}") for i in range(60)], "doc_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(texts, items).collect()] == [(0, None)]
+    grams = spark.createDataFrame([(i, g) for i in range(40) for g in (1, 100 + i, 200 + i)], "_item long, _gram long")
+    found = spark.createDataFrame([([1, 100 + i % 40, 200 + i % 40],) for i in range(60)], "_grams array<long>")
+    assert decontamination.rare_seeds(grams, found).filter("_gram = 1").count() == 0
+
+
+def test_repeated_row_keeps_its_text(spark):
+    rng = random.Random(1)
+    text = "".join(rng.choices("abcdefgh ", k=419))
+    docs = spark.createDataFrame([(3, text), (3, text), (9, text), (None, text + "!"), (None, text + "!")], "doc_id long, text string")
+    for parts in (1, 5):
+        out = {(r["doc_id"], r["n_removed"]) for r in substring_dedup.dedup_substrings(docs.repartition(parts)).collect()}
+        assert out == {(None, 0), (3, 419), (9, 419)}
+        out = {(r["doc_id"], r["n_removed"]) for r in substring_dedup.dedup_substrings(docs.filter("doc_id > 0").repartition(parts)).collect()}
+        assert out == {(3, 0), (9, 419)}
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     odd = spark.createDataFrame([(None, "a b c d e f", "", "", ""), (1, None, "", "", ""), (1, "a b c d e f", "", "", ""), (1, "a b c d e f", "", "", "")], SCHEMA)
     for docs in (odd, odd.limit(0)):
