@@ -48,19 +48,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     )
     same = Window.partitionBy("_id", "_key").orderBy("_id")
     return (
-        docs.withColumns({"_id": _id(), "_key": F.xxhash64("text")})
+        docs.select(F.struct("*").alias("_doc"), _id().alias("_id"), F.xxhash64("text").alias("_key"))
         .join(kept, ["_id", "_key"], "left_semi")
         .withColumn("_copy", F.row_number().over(same))
         .filter("_copy = 1")
-        .select(*docs.columns)
+        .select("_doc.*")
     )
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item and no edited copy of one."""
-    leaks = find_leaks(docs.select("doc_id", "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    gone = stored(leaks.select(_id().alias("_id")).distinct())
-    return docs.withColumn("_id", _id()).join(gone, "_id", "left_anti").select(*docs.columns)
+    # Named by id and text, as several documents may lack an id.
+    name = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(name.alias("doc_id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    gone = stored(leaks.select(F.col("doc_id").alias("_name")).distinct())
+    return docs.select(F.struct("*").alias("_doc"), name.alias("_name")).join(gone, "_name", "left_anti").select("_doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
