@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 
 from souqlens.session import checkpoint_root
 from souqlens.sources import KEYS, SCHEMAS, check_schema, clean_lines, load_tables, read_table, table_path
+from souqlens.sources.published import job_dir, new_set
 
 
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
@@ -154,7 +155,10 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_retail_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return load_retail_tables(spark, tables_dir, out_dir or fresh_output_dir(spark, "load_retail_tables"))
+    if out_dir:
+        return load_retail_tables(spark, tables_dir, out_dir)
+    with new_set(spark, job_dir(spark, "load_retail_tables", tables_dir)) as folder:
+        return load_retail_tables(spark, tables_dir, folder)
 
 
 def run_quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

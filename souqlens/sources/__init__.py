@@ -8,6 +8,7 @@ from souqlens.sources.tables import (
     check_schema,
     clean_lines,
     load_tables,
+    read_history,
     read_table,
     table_path,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "check_schema",
     "clean_lines",
     "load_tables",
+    "read_history",
     "read_table",
     "table_path",
 ]

@@ -96,6 +96,20 @@ ORDER_LINES = _schema(
     ("loaded_at", TimestampType()),
 )
 
+PRODUCT_COSTS = _schema(
+    ("cost_id", LongType()),
+    ("product_id", LongType()),
+    ("valid_from", DateType()),
+    ("cost_price_sar", MONEY),
+)
+
+LINE_RETURNS = _schema(
+    ("return_id", LongType()),
+    ("item_id", StringType()),
+    ("order_id", LongType()),
+    ("return_date", DateType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "shoppers": SHOPPERS,
     "products": PRODUCTS,
@@ -107,6 +121,10 @@ SCHEMAS: dict[str, StructType] = {
 KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
 
+# Kept beside the four tables: unit costs over time and parcels that came back.
+HISTORY_SCHEMAS: dict[str, StructType] = {"product_costs": PRODUCT_COSTS, "line_returns": LINE_RETURNS}
+
+
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from the fixed schema."""
 
@@ -135,6 +153,11 @@ def read_table(spark: SparkSession, path: str, name: str, strict: bool = True) -
     return spark.read.schema(schema).parquet(path)
 
 
+def read_history(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """``product_costs`` or ``line_returns`` with its fixed schema."""
+    return spark.read.schema(HISTORY_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
     """One row per ``item_id``. Copies are identical, so any copy is kept.
 

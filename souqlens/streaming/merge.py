@@ -24,8 +24,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqlens.plans.quality import fresh_output_dir
 from souqlens.sources import SCHEMAS, table_path
+from souqlens.sources.published import job_dir
 from souqlens.streaming.monitors import read_stream
 
 BATCH = "_batch"
@@ -159,14 +159,14 @@ def upsert_order_headers(spark: SparkSession, source: str, target: str, checkpoi
 
 
 def run_upsert_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_output_dir(spark, "upsert_order_lines")
+    out = job_dir(spark, "upsert_order_lines", tables_dir)
     return upsert_order_lines(spark, table_path(tables_dir, "order_lines"), f"{out}/table", f"{out}/checkpoint").orderBy(
         "item_id"
     )
 
 
 def run_upsert_order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_output_dir(spark, "upsert_order_headers")
+    out = job_dir(spark, "upsert_order_headers", tables_dir)
     return upsert_order_headers(
         spark, table_path(tables_dir, "order_headers"), f"{out}/table", f"{out}/checkpoint"
     ).orderBy("order_id")

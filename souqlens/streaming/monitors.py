@@ -24,8 +24,8 @@ from pyspark.sql.types import StructType
 
 from souqlens.functions import money, pct
 from souqlens.plans.common import exactly
-from souqlens.session import checkpoint_root
 from souqlens.sources import SCHEMAS, load_tables, table_path
+from souqlens.sources.published import job_dir
 
 DAY = 86400
 
@@ -183,16 +183,15 @@ def return_monitor_stream(
     ).drop("window", "window_end")
 
 
-def _work(spark: SparkSession, job: str) -> tuple[str, str]:
-    import uuid
-
-    base = f"{checkpoint_root(spark)}/souqlens-streams/{job}/{uuid.uuid4().hex}"
+def _work(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
+    """Sink and checkpoint of a monitor, the same for every run, so that a restart resumes."""
+    base = job_dir(spark, f"stream_{job}", tables_dir)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
 def run_stream_order_financials(spark: SparkSession, tables_dir: str, delay_days: int = 90) -> DataFrame:
     """Run the order financials monitor over the header file(s) and return the final daily rows."""
-    sink, ckpt = _work(spark, "order_financials")
+    sink, ckpt = _work(spark, "order_financials", tables_dir)
     run_to_sink(order_financials_stream(spark, table_path(tables_dir, "order_headers"), delay_days), sink, ckpt)
     r = latest_per_key(spark, sink, ["window_start"])
     return r.select(
@@ -207,7 +206,7 @@ def run_stream_order_financials(spark: SparkSession, tables_dir: str, delay_days
 
 
 def run_stream_order_status_counts(spark: SparkSession, tables_dir: str, delay_days: int = 90) -> DataFrame:
-    sink, ckpt = _work(spark, "order_status_counts")
+    sink, ckpt = _work(spark, "order_status_counts", tables_dir)
     run_to_sink(order_status_stream(spark, table_path(tables_dir, "order_headers"), delay_days), sink, ckpt)
     r = latest_per_key(spark, sink, ["window_start", "order_status"])
     return r.select(
@@ -219,7 +218,7 @@ def run_stream_order_status_counts(spark: SparkSession, tables_dir: str, delay_d
 
 
 def run_stream_region_revenue(spark: SparkSession, tables_dir: str, delay_days: int = 90) -> DataFrame:
-    sink, ckpt = _work(spark, "region_revenue")
+    sink, ckpt = _work(spark, "region_revenue", tables_dir)
     run_to_sink(region_revenue_stream(spark, table_path(tables_dir, "order_headers"), delay_days), sink, ckpt)
     r = latest_per_key(spark, sink, ["window_start", "region"])
     return r.select(
@@ -233,7 +232,7 @@ def run_stream_region_revenue(spark: SparkSession, tables_dir: str, delay_days:
 
 def run_stream_profit_margin(spark: SparkSession, tables_dir: str, delay_days: int = 90) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    sink, ckpt = _work(spark, "profit_margin")
+    sink, ckpt = _work(spark, "profit_margin", tables_dir)
     stream = profit_margin_stream(spark, table_path(tables_dir, "order_lines"), t.orders, t.products, delay_days)
     run_to_sink(stream, sink, ckpt)
     r = latest_per_key(spark, sink, ["window_start"])
@@ -249,7 +248,7 @@ def run_stream_profit_margin(spark: SparkSession, tables_dir: str, delay_days: i
 
 def run_stream_return_monitor(spark: SparkSession, tables_dir: str, delay_days: int = 90) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    sink, ckpt = _work(spark, "return_monitor")
+    sink, ckpt = _work(spark, "return_monitor", tables_dir)
     run_to_sink(return_monitor_stream(spark, table_path(tables_dir, "order_lines"), t.orders, delay_days), sink, ckpt)
     r = latest_per_key(spark, sink, ["window_start", "return_reason"])
     return r.select(

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("shoppers", "products", "order_headers", "order_lines")
+TABLES = ("shoppers", "products", "order_headers", "order_lines", "product_costs", "line_returns")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
