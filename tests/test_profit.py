@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -63,4 +64,4 @@ def test_standards_are_stable_and_leave_the_rest_alone(spark, sf001):
     assert again.where("stored_value <> standard_value").count() == 0
     before, after = load_tables(spark, sf001), load_tables(spark, folder, lines_are_clean=True)
     for old, new, changed in ((before.orders, after.orders, ("city", "order_status", "payment_method", "coupon_code")), (before.lines, after.lines, ("brand",))):
-        assert old.count() == new.count() and old.drop(*changed).exceptAll(new.drop(*changed)).collect() == []
+        assert Counter(old.drop(*changed).collect()) == Counter(new.drop(*changed).collect())

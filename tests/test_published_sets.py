@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -93,7 +95,8 @@ def test_dashboards_are_published_together(spark, sf0001, scratch, monkeypatch):
     for r in first:
         stored = spark.read.parquet(f"{kept}/{r['table_name']}")
         want = tables[r["dashboard"]][r["table_name"]]
-        assert stored.count() == r["rows_written"] and stored.exceptAll(want).collect() == [] == want.exceptAll(stored).collect(), r["table_name"]
+        rows = Counter(stored.collect())
+        assert rows.total() == r["rows_written"] and rows == Counter(want.collect()), r["table_name"]
     with monkeypatch.context() as stop:
         stop.setattr(refresh.fulfillment, "return_reason_summary", lambda *a: 1 / 0)
         with pytest.raises(ZeroDivisionError):
