@@ -102,14 +102,10 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, batches
         .groupBy("_id", "_key")
         .agg(F.sort_array(F.collect_list("_at")).alias("_gone"))
     )
-    names = docs.columns
     out = (
-        docs.withColumns({
-            "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))),
-            "_key": F.xxhash64("text"),
-        })
+        docs.select(F.struct("*").alias("_doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id"), F.xxhash64("text").alias("_key"))
         .join(dropped, ["_id", "_key"], "left")
-        .withColumn("_all", F.split(F.coalesce("text", F.lit("")), "\n", -1))
+        .withColumn("_all", F.split(F.coalesce("_doc.text", F.lit("")), "\n", -1))
         .withColumn("_gone", F.coalesce("_gone", F.array().cast("array<int>")))
     )
     # Between two dropped lines lies a slice that stays.
@@ -121,7 +117,7 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, batches
         ))
     )
     return out.withColumn("_edges", edges).select(
-        *[F.col(f"`{c}`") for c in names if c not in ("n_lines", "n_dropped", "kept_text")],
+        *[F.col(f"_doc.`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped", "kept_text")],
         F.size("_all").cast("long").alias("n_lines"),
         F.size("_gone").cast("long").alias("n_dropped"),
         F.array_join(kept, "\n").alias("kept_text"),

@@ -138,6 +138,7 @@ def train_scorer(docs: DataFrame, max_training: int = MAX_TRAINING) -> np.ndarra
         docs.selectExpr("cast(doc_id as long) doc_id", "text").filter(chosen)
         .mapInArrow(hashed_words, "doc_id long, features array<long>, shares array<double>")
         .join(voted.filter(chosen).dropDuplicates(["doc_id"]), "doc_id")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "features")
         .limit(max_training)
         .toArrow()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -60,6 +61,20 @@ def test_line_dedup(docs, rows):
     want = restated.without_shared_lines(rows)
     assert {r["doc_id"]: (r["n_lines"], r["n_dropped"]) for r in out} == {i: v[:2] for i, v in want.items()}
     assert sum(r["n_dropped"] for r in out) > 0
+    assert {r["doc_id"]: hashlib.sha256(r["kept_text"].encode()).hexdigest() for r in out} == {i: v[2] for i, v in want.items()}
+    named = line_dedup.dedup_lines(docs.withColumnRenamed("score", "_gone")).collect()
+    assert {(r["_id"], r["_gone"]) for r in named} == {("i", "s")}
+
+
+def test_rule_statistics(docs, rows):
+    labels = docs.selectExpr("doc_id", "1 quality")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert {r["doc_id"]: tuple(r[n] for n in names) for r in isolation.judge_quality(docs, labels).collect()} == restated.rule_counts(rows)
+
+
+def test_quality_scores_do_not_depend_on_partitions(docs):
+    scores = [sorted((r["doc_id"], round(r["quality_score"], 9)) for r in weak_quality.classify_quality(docs.repartition(n)).collect()) for n in (3, 7)]
+    assert scores[0] == scores[1]
 
 
 def test_passage_dedup(docs, rows):
