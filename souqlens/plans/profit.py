@@ -77,6 +77,13 @@ def _costs_in_force(costs: DataFrame) -> DataFrame:
     return latest.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("valid_from", "cost"))).alias("_costs"))
 
 
+def with_sale_cost(sold: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add ``cost``, the unit cost of ``product_id`` in force on ``order_date``; null if none was known."""
+    before = F.filter("_costs", lambda c: c["valid_from"] <= F.col("order_date"))
+    priced = sold.join(_costs_in_force(costs), "product_id", "left")
+    return priced.withColumn("cost", F.try_element_at(before, F.lit(-1))["cost"]).drop("_costs")
+
+
 def _by_month(rows: DataFrame, *measures: Column) -> DataFrame:
     by = [F.year("order_date").alias("sales_year"), F.month("order_date").alias("sales_month"), "category"]
     return rows.groupBy(*by).agg(*measures)
@@ -99,8 +106,7 @@ def profit_at_sale_cost(lines: DataFrame, orders: DataFrame, costs: DataFrame) -
             F.sum(F.when(full, F.col("quantity"))).alias("units"),
         )
     )
-    before = F.filter("_costs", lambda c: c["valid_from"] <= F.col("order_date"))
-    sold = sold.join(_costs_in_force(costs), "product_id", "left").withColumn("cost", F.try_element_at(before, F.lit(-1))["cost"])
+    sold = with_sale_cost(sold, costs)
     costed = lambda c: F.when(F.col("cost").isNotNull(), c)
     result = _by_month(
         sold,
@@ -112,6 +118,49 @@ def profit_at_sale_cost(lines: DataFrame, orders: DataFrame, costs: DataFrame) -
     return result.withColumn("profit_margin_percent", pct(F.col("net_profit"), F.col("line_revenue"))).orderBy("sales_year", "sales_month", "category")
 
 
+def monthly_income_statement(lines: DataFrame, orders: DataFrame, products: DataFrame, costs: DataFrame, returns: DataFrame) -> DataFrame:
+    """Sales in the month they were ordered, refunds in the month the goods came back, and the profit left.
+
+    Cancelled orders do not count. A line costs its unit cost on the order date,
+    else today's catalog cost, else nothing. A returned line is reversed as a
+    whole in the month of its first parcel.
+    """
+    status = F.lower(F.btrim("order_status", F.lit(" \t\r\n")))
+    placed = orders.where(F.coalesce(status != "cancelled", F.lit(True))).select("order_id", "order_date")
+    back = returns.groupBy("item_id").agg(F.trunc(F.min("return_date"), "month").alias("back"))
+    sold = (
+        lines.where(F.col("quantity").isNotNull() & F.col("item_total_sar").isNotNull())
+        .join(placed, "order_id")
+        .join(back, "item_id", "left")
+        .groupBy("product_id", "order_date", "back")
+        .agg(F.sum(F.col("quantity") * F.col("unit_price_sar")).alias("gross"), F.sum("item_total_sar").alias("paid"), F.sum("quantity").alias("units"))
+    )
+    sold = with_sale_cost(sold, costs).join(products.select("product_id", "cost_price_sar"), "product_id", "left")
+    cost = F.col("units") * F.coalesce("cost", "cost_price_sar", F.lit(0))
+    sale = F.struct(F.trunc("order_date", "month").alias("month"), F.lit(1).alias("sale"), F.lit(0).alias("reversal"))
+    reversal = F.struct(F.col("back").alias("month"), F.lit(0).alias("sale"), F.lit(1).alias("reversal"))
+    booked = sold.withColumn("cost", cost).select("gross", "paid", "cost", F.explode(F.array(sale, reversal)).alias("b")).where(F.col("b.month").isNotNull())
+    total = lambda measure, side: money(F.sum(F.col(measure) * F.col(f"b.{side}")))
+    months = booked.groupBy(F.col("b.month").alias("month")).agg(
+        total("gross", "sale").alias("gross_sales"),
+        total("paid", "sale").alias("paid"),
+        total("paid", "reversal").alias("refunds"),
+        total("cost", "sale").alias("cost_of_sales"),
+        total("cost", "reversal").alias("returned_cost"),
+    )
+    net_sales = F.col("paid") - F.col("refunds")
+    return months.select(
+        "month",
+        "gross_sales",
+        money(F.col("gross_sales") - F.col("paid")).alias("discounts"),
+        "refunds",
+        money(net_sales).alias("net_sales"),
+        "cost_of_sales",
+        "returned_cost",
+        money(net_sales - F.col("cost_of_sales") + F.col("returned_cost")).alias("net_profit"),
+    ).orderBy("month")
+
+
 def price_realisation(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sold unit prices and net revenue against today's list prices, per month and category.
 
@@ -160,6 +209,12 @@ def run_profit_at_sale_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profit_at_sale_cost(t.lines, t.orders, read_history(spark, tables_dir, "product_costs"))
 
 
+def run_monthly_income_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    history = [read_history(spark, tables_dir, name) for name in ("product_costs", "line_returns")]
+    return monthly_income_statement(t.lines, t.orders, t.products, *history)
+
+
 def run_price_realisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return price_realisation(t.lines, t.orders, t.products)

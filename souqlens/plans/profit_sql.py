@@ -52,6 +52,28 @@ SELECT CAST(sales_year AS INT) AS sales_year, CAST(sales_month AS INT) AS sales_
 FROM months
 """
 
+MONTHLY_INCOME_STATEMENT_SQL = f"""
+WITH {LINES},
+entries AS (SELECT product_id, valid_from, arg_max(struct_pack(c := cost_price_sar), cost_id).c AS cost FROM product_costs GROUP BY ALL),
+back AS (SELECT item_id, min(return_date) AS back FROM line_returns GROUP BY item_id),
+sold AS (
+  SELECT l.*, o.order_date FROM lines l JOIN order_headers o USING (order_id)
+  WHERE quantity IS NOT NULL AND item_total_sar IS NOT NULL AND coalesce(lower(trim(order_status)), '') <> 'cancelled'
+), priced AS (
+  SELECT s.order_date, b.back, {cents('s.quantity * s.unit_price_sar')} AS gross, {cents('s.item_total_sar')} AS paid,
+    {cents('s.quantity * coalesce(e.cost, p.cost_price_sar, 0)')} AS cost
+  FROM sold s ASOF LEFT JOIN entries e ON s.product_id = e.product_id AND s.order_date >= e.valid_from
+  LEFT JOIN products p ON p.product_id = s.product_id LEFT JOIN back b ON b.item_id = s.item_id
+), booked AS (
+  SELECT date_trunc('month', order_date) AS month, gross, paid, cost, 0 AS refund, 0 AS returned FROM priced
+  UNION ALL SELECT date_trunc('month', back), 0, 0, 0, paid, cost FROM priced WHERE back IS NOT NULL
+)
+SELECT CAST(month AS DATE) AS month, {from_cents('sum(gross)')} AS gross_sales, {from_cents('sum(gross - paid)')} AS discounts,
+  {from_cents('sum(refund)')} AS refunds, {from_cents('sum(paid - refund)')} AS net_sales, {from_cents('sum(cost)')} AS cost_of_sales,
+  {from_cents('sum(returned)')} AS returned_cost, {from_cents('sum(paid - refund - cost + returned)')} AS net_profit
+FROM booked GROUP BY month
+"""
+
 PRICE_REALISATION_SQL = f"""
 WITH {LINES},
 months AS (

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from souqlens.plans import profit, profit_sql, recommendations, recommendations_sql, returns, returns_sql, standards, standards_sql
+from souqlens.plans import allocation, allocation_sql, profit, profit_sql, recommendations, recommendations_sql, returns, returns_sql, standards, standards_sql
 from souqlens.sources import load_tables
 from souqlens.sources.published import current_set, job_dir
 from tests.oracle import assert_same_rows, duck
@@ -17,6 +17,8 @@ from tests.oracle import assert_same_rows, duck
 CASES = [
     (profit.run_sales_fact_lines, profit_sql.SALES_FACT_LINES_SQL),
     (profit.run_profit_at_sale_cost, profit_sql.PROFIT_AT_SALE_COST_SQL),
+    (profit.run_monthly_income_statement, profit_sql.MONTHLY_INCOME_STATEMENT_SQL),
+    (allocation.run_allocate_open_orders, allocation_sql.ALLOCATE_OPEN_ORDERS_SQL),
     (profit.run_price_realisation, profit_sql.PRICE_REALISATION_SQL),
     (returns.run_return_timing, returns_sql.RETURN_TIMING_SQL),
     (recommendations.run_product_recommendations, recommendations_sql.PRODUCT_RECOMMENDATIONS_SQL),
@@ -45,6 +47,16 @@ def test_missing_cents_go_to_the_largest_remainders(spark):
     assert got == {"a": "3.34", "b": "3.33", "c": "3.33", "d": "0.03", "e": "0.02", "f": "0.67", "g": "0.33", "h": "0.02", "i": "0.01"}
 
 
+def test_stock_goes_to_the_oldest_orders(spark):
+    orders = [(i, dt.date(2024, 5, d), s) for i, d, s in ((1, 3, "Processing"), (2, 1, " processing "), (3, 1, "PROCESSING"), (4, 1, "Shipped"), (5, 9, None))]
+    orders = spark.createDataFrame(orders, "order_id long, order_date date, order_status string")
+    lines = [("1a", 1, 7, 4), ("2a", 2, 7, 3), ("2b", 2, 8, 1), ("3a", 3, 7, 5), ("4a", 4, 7, 9), ("3b", 3, 7, 0), ("1b", 1, 9, None)]
+    lines = spark.createDataFrame(lines, "item_id string, order_id long, product_id long, quantity int")
+    products = spark.createDataFrame([(7, 10), (8, -2)], "product_id long, stock_quantity int")
+    got = {r["item_id"]: (r["allocated_units"], r["missing_units"], r["order_complete"]) for r in allocation.allocate_open_orders(lines, orders, products).collect()}
+    assert got == {"2a": (3, 0, False), "2b": (0, 1, False), "3a": (5, 0, True), "1a": (2, 2, False)}
+
+
 def test_cost_changes_on_the_order_date(spark):
     day = lambda d: dt.date(2024, 5, d)
     money = lambda v: None if v is None else Decimal(v)
