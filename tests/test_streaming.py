@@ -46,3 +46,17 @@ def test_order_financials_restart_resumes_without_double_counting(spark, sf0001,
         | F.col("total_orders").isNull()
     )
     assert diff.count() == 0
+
+
+def test_profit_margin_job_resumes_where_it_stopped(spark, sf0001, scratch):
+    # Lines loaded before 2023 arrive before the job stops, the others after; the other tables stay as they are.
+    for name in ("shoppers", "products", "order_headers"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    lines = spark.read.parquet(f"{sf0001}/order_lines.parquet")
+    early = F.col("loaded_at") < "2023-01-01"
+    lines.where(early).write.parquet(f"{scratch}/order_lines.parquet")
+    first = monitors.run_stream_profit_margin(spark, scratch).agg(F.sum("profit_lines")).first()[0]
+    lines.where(~early).write.mode("append").parquet(f"{scratch}/order_lines.parquet")
+    got = monitors.run_stream_profit_margin(spark, scratch)
+    assert 0 < first < got.agg(F.sum("profit_lines")).first()[0]
+    assert_same_rows(got, duck(sf0001), monitors_sql.STREAM_PROFIT_MARGIN_SQL)
