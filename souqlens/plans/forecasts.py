@@ -1,7 +1,7 @@
-"""Looking ahead one quarter: units to reorder per product, and who will order again.
+"""Looking ahead one quarter: units to reorder per product, who will order again, and revenue per region.
 
-Both only read orders dated before the report date, so removing later orders
-changes nothing, and both can be tested against what happened afterwards.
+All only read orders dated before the report date, so removing later orders
+changes nothing, and all can be tested against what happened afterwards.
 """
 
 from __future__ import annotations
@@ -110,6 +110,42 @@ def purchase_propensity(orders: DataFrame, as_of: dt.date | str, horizon: int =
     return model.transform(now).select("customer_id", vector_to_array("probability")[1].alias("purchase_probability"))
 
 
+def regional_revenue_forecast(orders: DataFrame, as_of: dt.date | str, months: int = 3) -> DataFrame:
+    """Expected revenue of each region in each of the ``months`` (12 at most) from ``as_of``, the first day of one.
+
+    The shop is expected to take what it took in the same month of the last year,
+    changed as its last twelve months changed against the twelve before. Younger
+    shops are not assumed to grow, and a month that was not yet open last year
+    is expected to be like the average of the last three. Regions share the
+    shop's revenue as they shared that of the last twelve months.
+    """
+    as_of = _date(as_of)
+    if as_of.day != 1:
+        raise ValueError(f"as_of must be the first day of a month, not {as_of}")
+    ago = (as_of.year - F.year("order_date")) * 12 + as_of.month - F.month("order_date")
+    past = orders.where(F.col("order_date") < F.lit(as_of)).withColumn("ago", ago)
+    revenue = lambda inside, name: F.coalesce(F.sum(F.when(inside, F.col("total_amount_sar"))), F.lit(0)).cast("double").alias(name)
+    per_region = past.groupBy("region").agg(
+        revenue(F.col("ago") <= 12, "year"),
+        revenue(F.col("ago").between(13, 24), "year_before"),
+        revenue(F.col("ago") <= 3, "recent"),
+        *[revenue(F.col("ago") == 12 - ahead, f"same_{ahead}") for ahead in range(months)],
+        F.max("ago").alias("age"),
+    )
+    sums = ["year", "year_before", "recent", *[f"same_{ahead}" for ahead in range(months)]]
+    shop = per_region.agg(*[F.sum(c).alias(f"all_{c}") for c in sums], F.max("age").alias("shop_age"))
+    growth = F.when((F.col("shop_age") >= 24) & (F.col("all_year_before") > 0), F.col("all_year") / F.col("all_year_before")).otherwise(1.0)
+    share = F.col("year") / F.when(F.col("all_year") > 0, F.col("all_year"))
+    month = lambda ahead: F.struct(
+        F.add_months(F.lit(as_of), ahead).alias("forecast_month"),
+        F.when(F.col(f"all_same_{ahead}") > 0, F.col(f"all_same_{ahead}") * growth).otherwise(F.col("all_recent") / 3).alias("expected"),
+    )
+    # One row of totals.
+    ahead = per_region.join(F.broadcast(shop)).select("region", share.alias("share"), F.inline(F.array(*[month(i) for i in range(months)])))
+    forecast = F.greatest(F.coalesce(F.col("share") * F.col("expected"), F.lit(0.0)), F.lit(0.0))
+    return ahead.select("region", "forecast_month", forecast.alias("forecast_revenue")).orderBy("region", "forecast_month")
+
+
 def run_reorder_plan(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "2024-10-01") -> DataFrame:
     t = load_tables(spark, tables_dir)
     return reorder_plan(t.products, t.lines, t.orders, as_of)
@@ -117,3 +153,7 @@ def run_reorder_plan(spark: SparkSession, tables_dir: str, as_of: dt.date | str
 
 def run_purchase_propensity(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "2024-10-01") -> DataFrame:
     return purchase_propensity(load_tables(spark, tables_dir).orders, as_of)
+
+
+def run_regional_revenue_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "2024-10-01") -> DataFrame:
+    return regional_revenue_forecast(load_tables(spark, tables_dir).orders, as_of)

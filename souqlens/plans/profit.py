@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souqlens.functions import int_div, money, pct
+from souqlens.functions import int_div, money, pct, round_ratio
 from souqlens.sources import load_tables, read_history
 from souqlens.sources.published import current_set, job_dir, new_set
 
@@ -118,6 +118,18 @@ def profit_at_sale_cost(lines: DataFrame, orders: DataFrame, costs: DataFrame) -
     return result.withColumn("profit_margin_percent", pct(F.col("net_profit"), F.col("line_revenue"))).orderBy("sales_year", "sales_month", "category")
 
 
+def _counted_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines with a quantity and a total, of orders that were not cancelled, with their order date."""
+    status = F.lower(F.btrim("order_status", F.lit(" \t\r\n")))
+    placed = orders.where(F.coalesce(status != "cancelled", F.lit(True))).select("order_id", "order_date")
+    return lines.where(F.col("quantity").isNotNull() & F.col("item_total_sar").isNotNull()).join(placed, "order_id")
+
+
+def _unit_cost() -> Column:
+    """The unit cost on the order date, else today's catalog cost, else nothing."""
+    return F.coalesce("cost", "cost_price_sar", F.lit(0))
+
+
 def monthly_income_statement(lines: DataFrame, orders: DataFrame, products: DataFrame, costs: DataFrame, returns: DataFrame) -> DataFrame:
     """Sales in the month they were ordered, refunds in the month the goods came back, and the profit left.
 
@@ -125,18 +137,15 @@ def monthly_income_statement(lines: DataFrame, orders: DataFrame, products: Data
     else today's catalog cost, else nothing. A returned line is reversed as a
     whole in the month of its first parcel.
     """
-    status = F.lower(F.btrim("order_status", F.lit(" \t\r\n")))
-    placed = orders.where(F.coalesce(status != "cancelled", F.lit(True))).select("order_id", "order_date")
     back = returns.groupBy("item_id").agg(F.trunc(F.min("return_date"), "month").alias("back"))
     sold = (
-        lines.where(F.col("quantity").isNotNull() & F.col("item_total_sar").isNotNull())
-        .join(placed, "order_id")
+        _counted_sales(lines, orders)
         .join(back, "item_id", "left")
         .groupBy("product_id", "order_date", "back")
         .agg(F.sum(F.col("quantity") * F.col("unit_price_sar")).alias("gross"), F.sum("item_total_sar").alias("paid"), F.sum("quantity").alias("units"))
     )
     sold = with_sale_cost(sold, costs).join(products.select("product_id", "cost_price_sar"), "product_id", "left")
-    cost = F.col("units") * F.coalesce("cost", "cost_price_sar", F.lit(0))
+    cost = F.col("units") * _unit_cost()
     sale = F.struct(F.trunc("order_date", "month").alias("month"), F.lit(1).alias("sale"), F.lit(0).alias("reversal"))
     reversal = F.struct(F.col("back").alias("month"), F.lit(0).alias("sale"), F.lit(1).alias("reversal"))
     booked = sold.withColumn("cost", cost).select("gross", "paid", "cost", F.explode(F.array(sale, reversal)).alias("b")).where(F.col("b.month").isNotNull())
@@ -161,6 +170,48 @@ def monthly_income_statement(lines: DataFrame, orders: DataFrame, products: Data
     ).orderBy("month")
 
 
+def profit_change_drivers(lines: DataFrame, orders: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
+    """Why each category's net profit differs from the year before: volume, prices, discounts, costs and range.
+
+    Sales and costs are those of the income statement, without refunds. For a
+    product sold in both years, the price, discount and cost effects are what
+    this year's units brought more or less than at last year's averages, and the
+    volume effect is the rest. Products sold in one of the years only count as
+    new or dropped.
+    """
+    sold = _counted_sales(lines, orders).groupBy("product_id", "order_date").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("unit_price_sar")).alias("gross"), F.sum("item_total_sar").alias("paid")
+    )
+    sold = with_sale_cost(sold, costs).join(products.select("product_id", "category", "cost_price_sar"), "product_id", "left")
+    years = sold.groupBy("product_id", "category", F.year("order_date").alias("year")).agg(
+        F.sum("units").alias("q"), money(F.sum("gross")).alias("l"), money(F.sum("paid")).alias("r"), money(F.sum(F.col("units") * _unit_cost())).alias("c")
+    )
+    # Each year's sales are compared twice: with the year before and with the year after.
+    sides = F.explode(F.array(F.struct(F.col("year").alias("sales_year"), F.lit(1).alias("side")), F.struct((F.col("year") + 1).alias("sales_year"), F.lit(0).alias("side"))))
+    side = lambda c, n: F.coalesce(F.sum(F.when(F.col("_s.side") == n, F.col(c))), F.lit(0)).alias(f"{c}{n}")
+    both = years.withColumn("_s", sides).groupBy("product_id", "category", "_s.sales_year").agg(*[side(c, n) for c in "qlrc" for n in (0, 1)])
+    span = years.agg(F.min("year").alias("_first"), F.max("year").alias("_last"))
+    # One row: the first and the last year with sales.
+    both = both.join(F.broadcast(span)).where((F.col("sales_year") > F.col("_first")) & (F.col("sales_year") <= F.col("_last")))
+
+    q0, q1, l0, l1, r0, r1, c0, c1 = (F.col(f"{c}{n}") for c in "qlrc" for n in (0, 1))
+    kept = (q0 != 0) & (q1 != 0)
+    change = (r1 - c1) - (r0 - c0)
+    effect = lambda numerator: F.when(kept, round_ratio(numerator, q0)).otherwise(0)
+    effects = both.withColumns({
+        "price_effect": effect(l1 * q0 - l0 * q1),
+        "discount_effect": effect((r1 - l1) * q0 - (r0 - l0) * q1),
+        "cost_effect": effect(c0 * q1 - c1 * q0),
+        "new_products": F.when(q0 == 0, change).otherwise(0),
+        "dropped_products": F.when((q0 != 0) & (q1 == 0), change).otherwise(0),
+        "profit_before": r0 - c0,
+        "profit_after": r1 - c1,
+    })
+    effects = effects.withColumn("volume_effect", F.when(kept, change - F.col("price_effect") - F.col("discount_effect") - F.col("cost_effect")).otherwise(0))
+    parts = ["profit_before", "profit_after", "volume_effect", "price_effect", "discount_effect", "cost_effect", "new_products", "dropped_products"]
+    return effects.groupBy("sales_year", "category").agg(*[money(F.sum(p)).alias(p) for p in parts]).orderBy("sales_year", "category")
+
+
 def price_realisation(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sold unit prices and net revenue against today's list prices, per month and category.
 
@@ -215,6 +266,11 @@ def run_monthly_income_statement(spark: SparkSession, tables_dir: str) -> DataFr
     return monthly_income_statement(t.lines, t.orders, t.products, *history)
 
 
+def run_profit_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return profit_change_drivers(t.lines, t.orders, t.products, read_history(spark, tables_dir, "product_costs"))
+
+
 def run_price_realisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return price_realisation(t.lines, t.orders, t.products)

@@ -87,3 +87,37 @@ SELECT CAST(sales_year AS INT) AS sales_year, CAST(sales_month AS INT) AS sales_
   {pct('sold', 'listed')} AS price_ratio_percent, {pct('net', 'listed')} AS realisation_percent, {pct('listed - net', 'listed')} AS discount_depth_percent
 FROM months
 """
+
+
+def _per_unit(total: str) -> str:
+    """Cents of ``total`` divided by last year's units, rounded half away from zero."""
+    return f"sign({total}) * sign(q0) * ((2 * abs({total}) + abs(q0)) // (2 * abs(q0)))"
+
+
+PROFIT_CHANGE_DRIVERS_SQL = f"""
+WITH {LINES},
+entries AS (SELECT product_id, valid_from, arg_max(struct_pack(c := cost_price_sar), cost_id).c AS cost FROM product_costs GROUP BY ALL),
+sold AS (
+  SELECT l.*, o.order_date FROM lines l JOIN order_headers o USING (order_id)
+  WHERE quantity IS NOT NULL AND item_total_sar IS NOT NULL AND coalesce(lower(trim(order_status)), '') <> 'cancelled'
+), y AS (
+  SELECT s.product_id, p.category, year(s.order_date) AS y, CAST(sum(s.quantity) AS HUGEINT) AS q, sum({cents('s.quantity * s.unit_price_sar')}) AS l,
+    sum({cents('s.item_total_sar')}) AS r, sum({cents('s.quantity * coalesce(e.cost, p.cost_price_sar, 0)')}) AS c
+  FROM sold s ASOF LEFT JOIN entries e ON s.product_id = e.product_id AND s.order_date >= e.valid_from
+  LEFT JOIN products p ON p.product_id = s.product_id GROUP BY ALL
+), pairs AS (
+  SELECT coalesce(b.y, a.y + 1) AS sales_year, coalesce(a.category, b.category) AS category, coalesce(a.q, 0) AS q0, coalesce(b.q, 0) AS q1,
+    coalesce(a.l, 0) AS l0, coalesce(b.l, 0) AS l1, coalesce(a.r, 0) AS r0, coalesce(b.r, 0) AS r1, coalesce(a.c, 0) AS c0, coalesce(b.c, 0) AS c1
+  FROM y a FULL JOIN y b ON a.product_id = b.product_id AND coalesce(a.category, '') = coalesce(b.category, '') AND b.y = a.y + 1
+), effects AS (
+  SELECT *, r1 - c1 - r0 + c0 AS change, q0 <> 0 AND q1 <> 0 AS kept,
+    CASE WHEN kept THEN {_per_unit('l1 * q0 - l0 * q1')} ELSE 0 END AS price, CASE WHEN kept THEN {_per_unit('(r1 - l1) * q0 - (r0 - l0) * q1')} ELSE 0 END AS discount, CASE WHEN kept THEN {_per_unit('c0 * q1 - c1 * q0')} ELSE 0 END AS cost
+  FROM pairs WHERE sales_year > (SELECT min(y) FROM y) AND sales_year <= (SELECT max(y) FROM y)
+)
+SELECT CAST(sales_year AS INT) AS sales_year, category, {from_cents('sum(r0 - c0)')} AS profit_before, {from_cents('sum(r1 - c1)')} AS profit_after,
+  {from_cents('sum(CASE WHEN kept THEN change - price - discount - cost ELSE 0 END)')} AS volume_effect, {from_cents('sum(price)')} AS price_effect,
+  {from_cents('sum(discount)')} AS discount_effect, {from_cents('sum(cost)')} AS cost_effect,
+  {from_cents('sum(CASE WHEN q0 = 0 THEN change ELSE 0 END)')} AS new_products,
+  {from_cents('sum(CASE WHEN q0 <> 0 AND q1 = 0 THEN change ELSE 0 END)')} AS dropped_products
+FROM effects GROUP BY ALL
+"""

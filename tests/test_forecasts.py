@@ -46,12 +46,41 @@ def test_likely_buyers_do_buy(tables, day):
     assert abs(rows["purchase_probability"].mean() - n / len(rows)) <= 0.1
 
 
+@pytest.mark.parametrize("day", ["2024-10-01", "2023-10-01"])
+def test_regional_forecast_knows_the_season(tables, day):
+    start = dt.date.fromisoformat(day)
+    rows = forecasts.regional_revenue_forecast(tables.orders, day).collect()
+    sql = f"""
+      SELECT region, date_trunc('month', order_date)::date, sum(total_amount_sar)::double
+      FROM '{data_root()}/sf0.1/order_headers.parquet' WHERE order_date >= DATE '{day}' - 90 GROUP BY 1, 2"""
+    sold = {(region, month): revenue for region, month, revenue in duckdb.sql(sql).fetchall()}
+    recent = dict(duckdb.sql(f"""
+      SELECT region, sum(total_amount_sar)::double / 90 FROM '{data_root()}/sf0.1/order_headers.parquet'
+      WHERE order_date >= DATE '{day}' - 90 AND order_date < DATE '{day}' GROUP BY 1""").fetchall())
+    months = {start.replace(month=start.month + i): days for i, days in enumerate((31, 30, 31))}
+    assert {(r["region"], r["forecast_month"]) for r in rows} == {(region, month) for region in recent for month in months}
+    error = sum(abs(r["forecast_revenue"] - sold.get((r["region"], r["forecast_month"]), 0)) for r in rows)
+    plain = sum(abs(recent[region] * days - sold.get((region, month), 0)) for region in recent for month, days in months.items())
+    assert error <= 0.5 * plain
+
+
+def test_young_shop_is_not_expected_to_grow(spark):
+    # Made-up orders: 30 a month in the north and 10 in the south for half a year.
+    rows = [(region, dt.date(2024, month, 5), amount) for month in range(1, 7) for region, amount in (("North", 30), ("South", 10))]
+    orders = spark.createDataFrame(rows, "region string, order_date date, total_amount_sar int")
+    got = {(r[0], r[1].month): r[2] for r in forecasts.regional_revenue_forecast(orders, "2024-07-01").collect()}
+    assert got == pytest.approx({(region, month): amount for month in (7, 8, 9) for region, amount in (("North", 30), ("South", 10))})
+    with pytest.raises(ValueError):
+        forecasts.regional_revenue_forecast(orders, "2024-07-02")
+
+
 def test_later_orders_change_nothing(spark, sf0001):
     t = load_tables(spark, sf0001)
     past = t.orders.where("order_date < '2023-07-01'")
     for build in (
         lambda orders: forecasts.reorder_plan(t.products, t.lines, orders, "2023-07-01"),
         lambda orders: forecasts.purchase_propensity(orders, "2023-07-01"),
+        lambda orders: forecasts.regional_revenue_forecast(orders.na.fill("", ["region"]), "2023-07-01"),
     ):
         assert sorted(map(tuple, build(t.orders).collect())) == sorted(map(tuple, build(past).collect()))
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from souqlens.plans import allocation, allocation_sql, profit, profit_sql, recommendations, recommendations_sql, returns, returns_sql, standards, standards_sql
+from souqlens.plans import allocation, allocation_sql, profit, profit_sql, recommendations, recommendations_sql, repair, repair_sql, returns, returns_sql, standards, standards_sql
 from souqlens.sources import load_tables
 from souqlens.sources.published import current_set, job_dir
 from tests.oracle import assert_same_rows, duck
@@ -19,10 +19,12 @@ CASES = [
     (profit.run_profit_at_sale_cost, profit_sql.PROFIT_AT_SALE_COST_SQL),
     (profit.run_monthly_income_statement, profit_sql.MONTHLY_INCOME_STATEMENT_SQL),
     (allocation.run_allocate_open_orders, allocation_sql.ALLOCATE_OPEN_ORDERS_SQL),
+    (profit.run_profit_change_drivers, profit_sql.PROFIT_CHANGE_DRIVERS_SQL),
     (profit.run_price_realisation, profit_sql.PRICE_REALISATION_SQL),
     (returns.run_return_timing, returns_sql.RETURN_TIMING_SQL),
     (recommendations.run_product_recommendations, recommendations_sql.PRODUCT_RECOMMENDATIONS_SQL),
     (standards.run_standardise_text_values, standards_sql.STANDARD_VALUES_SQL),
+    (repair.run_repair_missing_values, repair_sql.FILLED_VALUES_SQL),
 ]
 
 
@@ -77,3 +79,41 @@ def test_standards_are_stable_and_leave_the_rest_alone(spark, sf001):
     before, after = load_tables(spark, sf001), load_tables(spark, folder, lines_are_clean=True)
     for old, new, changed in ((before.orders, after.orders, ("city", "order_status", "payment_method", "coupon_code")), (before.lines, after.lines, ("brand",))):
         assert Counter(old.drop(*changed).collect()) == Counter(new.drop(*changed).collect())
+
+
+def test_repaired_tables_have_nothing_left_to_fill(spark, sf001):
+    filled = repair.run_repair_missing_values(spark, sf001)
+    changed = {(r["table_name"], r["column_name"]): r["n"] for r in filled.groupBy("table_name", "column_name").agg(F.count("*").alias("n")).collect()}
+    folder = current_set(spark, job_dir(spark, "repaired_tables", sf001))
+    assert repair.run_repair_missing_values(spark, folder).count() == 0
+    before, after = load_tables(spark, sf001), load_tables(spark, folder, lines_are_clean=True)
+    nulls = lambda table, column: table.where(F.col(column).isNull()).count()
+    for name, old, new, columns in (
+        ("shoppers", before.shoppers, after.shoppers, ["region"]),
+        ("products", before.products, after.products, ["category"]),
+        ("order_headers", before.orders, after.orders, ["region"]),
+        ("order_lines", before.lines, after.lines, ["category", "subcategory", "brand"]),
+    ):
+        assert Counter(old.drop(*columns).collect()) == Counter(new.drop(*columns).collect())
+        for column in columns:
+            assert nulls(old, column) - nulls(new, column) == changed.get((name, column), 0)
+
+
+def test_the_usual_value_wins_and_ties_go_to_the_smallest(spark):
+    rows = [("Riyadh", "B"), ("riyadh ", "A"), ("RIYADH", "B"), ("Abha", "D"), ("Abha", "C"), (None, "E"), ("Taif", None)]
+    table = spark.createDataFrame(rows, "city string, region string")
+    usual = repair.most_common(table, F.lower(standards.tidy(F.col("city"))), "region")
+    assert {tuple(r) for r in usual.collect()} == {("riyadh", "B"), ("abha", "C")}
+
+
+def test_profit_change_is_explained_in_full(spark):
+    """Made-up sales of one unit cost: 10 units at 5 become 20 at 6 with 10 off, another product is new, a third is gone."""
+    orders = spark.createDataFrame([(1, dt.date(2023, 5, 1), None), (2, dt.date(2024, 5, 1), "Delivered"), (3, dt.date(2024, 5, 1), " cancelled")],
+                                   "order_id long, order_date date, order_status string")
+    rows = [("a", 1, 7, 10, "5", "50"), ("b", 2, 7, 20, "6", "110"), ("c", 2, 8, 1, "9", "9"), ("d", 1, 9, 2, "4", "8"), ("e", 3, 7, 99, "1", "99")]
+    lines = spark.createDataFrame([(i, o, p, q, Decimal(u), Decimal(v)) for i, o, p, q, u, v in rows],
+                                  "item_id string, order_id long, product_id long, quantity int, unit_price_sar decimal(18,2), item_total_sar decimal(18,2)")
+    products = spark.createDataFrame([(p, "Toys", Decimal(3)) for p in (7, 8, 9)], "product_id long, category string, cost_price_sar decimal(18,2)")
+    costs = spark.createDataFrame([(1, 7, dt.date(2024, 1, 1), Decimal(4))], "cost_id long, product_id long, valid_from date, cost_price_sar decimal(18,2)")
+    [row] = profit.profit_change_drivers(lines, orders, products, costs).collect()
+    assert [int(v) if k != "category" else v for k, v in row.asDict().items()] == [2024, "Toys", 22, 36, 20, 20, -10, -20, 6, -2]
