@@ -140,3 +140,24 @@ def global_rank_desc(
 def rank_desc_within(value: str, partition_by: Sequence[str]) -> Column:
     """``RANK() OVER (PARTITION BY ... ORDER BY value DESC)`` for many small groups."""
     return F.rank().over(Window.partitionBy(*partition_by).orderBy(F.col(value).desc_nulls_last())).cast("int")
+
+
+def rank_counts_within(df: DataFrame, count: str, group_by: str, rank: str, total: str) -> DataFrame:
+    """Add ``RANK() OVER (PARTITION BY group_by ORDER BY count DESC)`` and the group's sum of ``count``.
+
+    For groups of any size: the window runs over the distinct counts of a
+    group, not over its rows. ``count`` holds whole numbers from 1, so a group
+    that sums to ``n`` has at most ``sqrt(2 * n)`` distinct ones. The results
+    then join the rows on group and count. A null group is a group.
+    """
+    same = df.groupBy(F.col(group_by).alias("_group"), F.col(count).alias("_count")).agg(F.count(F.lit(1)).alias("_rows"))
+    whole = Window.partitionBy("_group")
+    above = whole.orderBy(F.col("_count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = same.select(
+        "_group",
+        "_count",
+        (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int").alias(rank),
+        F.sum(F.col("_rows") * F.col("_count")).over(whole).alias(total),
+    )
+    match = df[group_by].eqNullSafe(ranked["_group"]) & (df[count] == ranked["_count"])
+    return df.join(ranked, match, "inner").drop("_group", "_count")

@@ -7,11 +7,11 @@ join is lines to order headers on order_id, a key without hot values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqlens.functions import delivery_speed, mean, money, order_tier, pct
-from souqlens.operators.ranking import global_rank_desc, rank_desc_within
+from souqlens.operators.ranking import global_rank_desc, rank_counts_within
 from souqlens.plans.common import count_where, delivery_days, exactly
 from souqlens.sources import load_tables
 
@@ -145,14 +145,9 @@ def return_analysis(lines: DataFrame, orders: DataFrame, shoppers: DataFrame, as
         F.sum("item_total_sar").alias("refund"),
         F.count_distinct("customer_id").alias("customers"),
     )
-    share = (
-        pct(F.col("returns"), F.col("returns"))
-        if as_written
-        else pct(F.col("returns"), F.sum("returns").over(Window.partitionBy("product_id")))
-    )
-    g = g.withColumn("reason_share_percent", share).withColumn(
-        "reason_rank_per_product", rank_desc_within("returns", ["product_id"])
-    )
+    g = rank_counts_within(g, "returns", "product_id", "reason_rank_per_product", "product_returns")
+    whole = F.col("returns" if as_written else "product_returns")
+    g = g.withColumn("reason_share_percent", pct(F.col("returns"), whole)).drop("product_returns")
     ranked = global_rank_desc(g, "refund", RETURN_KEYS, "overall_refund_rank")
     out = ranked.select(
         "product_id",
@@ -204,14 +199,14 @@ def city_return_drivers(lines: DataFrame, orders: DataFrame, shoppers: DataFrame
     g = returned_lines(lines, orders, shoppers).groupBy("city", "return_reason").agg(
         F.count(F.lit(1)).alias("n"), F.sum("item_total_sar").alias("refund")
     )
-    city = Window.partitionBy("city")
+    g = rank_counts_within(g, "n", "city", "reason_rank_in_city", "city_returns")
     return g.select(
         "city",
         "return_reason",
         F.col("n").cast("long").alias("returned_lines"),
         money(F.col("refund")).alias("refund_amount"),
-        pct(F.col("n"), F.sum("n").over(city)).alias("city_share_percent"),
-        rank_desc_within("n", ["city"]).alias("reason_rank_in_city"),
+        pct(F.col("n"), F.col("city_returns")).alias("city_share_percent"),
+        "reason_rank_in_city",
     ).orderBy("city", "reason_rank_in_city", "return_reason")
 
 

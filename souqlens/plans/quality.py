@@ -88,7 +88,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def _relation(name: str, child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias("_k")).distinct()
+    keys = parent.select(F.col(parent_key).alias("_k"))
     orphans = child.join(keys, child[child_key] == keys["_k"], "left_anti")
     used = child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     childless = parent.join(used, parent[parent_key] == used["_k"], "left_anti")

@@ -161,10 +161,11 @@ def read_history(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
     """One row per ``item_id``. Copies are identical, so any copy is kept.
 
-    Column pruning reaches through the de-duplication, so only the columns a
-    report uses are shuffled.
+    Copies share their order, so lines are shuffled by ``order_id``: joins and
+    sums per order then use the same partitioning. Column pruning reaches
+    through the de-duplication, so only the columns a report uses are shuffled.
     """
-    return raw_lines.dropDuplicates(["item_id"])
+    return raw_lines.repartition("order_id").dropDuplicates(["order_id", "item_id"])
 
 
 @dataclass(frozen=True)
