@@ -5,10 +5,11 @@ a subsequence counts less the more letters lie between its own. Other
 characters count for nothing, and letters that stand alone one after another
 are one word. Words spelt out, with inserted characters or with other endings
 therefore stay similar to the insults they hide. A support vector machine learns, in the space spanned by a
-few landmark words, to part words typical of toxic sentences from others. Its
-decision is linear in the subsequences, so scoring a text needs one table
+few landmarks, to part the units typical of toxic sentences from others. A unit
+is a word, or two words in a row where ordinary words only insult together.
+Its decision is linear in the subsequences, so scoring a text needs one table
 lookup per subsequence and no comparison with landmarks. A sentence, and so a
-text, is as toxic as its most toxic word.
+text, is as toxic as its most toxic unit.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from souqlens.llm.textarrays import word_bounds
 
 #: Labelled documents that words, machine and threshold are fitted on, at most.
 MAX_LABELLED = 20_000
+#: Words, and as many pairs of words, to learn from at most.
 MAX_TOXIC_WORDS = 1_000
 MAX_OTHER_WORDS = 6_000
 LANDMARKS = 400
@@ -73,7 +75,10 @@ def subsequences(word: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spelt_words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of words and each row's first word, where neighbours of one letter at most are one word."""
+    """Starts and ends of words and each row's first word, where neighbours of one letter at most are one word.
+
+    Words without any letter are left out.
+    """
     starts, ends, first = word_bounds(data, rows)
     # Bytes that go on a character do not start a letter.
     letters = np.concatenate([[0], np.cumsum((CODE[data] != GAP) & (data & 0xC0 != 0x80))])
@@ -82,27 +87,40 @@ def spelt_words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     new[1:-1] = ~(single[1:] & single[:-1])
     new[first] = True
     at = np.flatnonzero(new)
-    return starts[at[:-1]], ends[at[1:] - 1], np.searchsorted(at, first)
+    starts, ends, first = starts[at[:-1]], ends[at[1:] - 1], np.searchsorted(at, first)
+    spelt = letters[ends] > letters[starts]
+    return starts[spelt], ends[spelt], np.concatenate([[0], np.cumsum(spelt)])[first]
+
 
+def unit_scores(table: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, last: np.ndarray | None = None) -> np.ndarray:
+    """Inner product of every word's subsequences with ``table``.
 
-def word_scores(table: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Inner product of every word's subsequences with ``table``."""
+    With ``last``, which marks the last word of each text, a word gets the
+    higher value of itself and of the pair that it makes with the next word.
+    """
     code = CODE[data]
     letters = np.concatenate([[0], np.cumsum(code != GAP)])
     code, starts, ends = code[code != GAP], letters[starts], letters[ends]
-    left = np.repeat(ends, ends - starts) - np.arange(len(code))
-    total = np.zeros(len(code) + 1)
+    stops = [ends] if last is None else [ends, np.where(last, ends, np.append(ends[1:], 0))]
+    left = [np.repeat(stop, ends - starts) - np.arange(len(code)) for stop in stops]
+    totals = np.zeros((len(stops), len(code) + 1))
     for steps in STEPS:
         size = len(code) - steps[-1]
         if size > 0:
-            value = table[_found(code, slice(None), steps, size)]
-            total[1 : size + 1] += value * (left[:size] > steps[-1]) * DECAY ** (steps[-1] + 1 - LETTERS)
-    total = np.cumsum(total)
-    out = total[ends] - total[starts]
-    for steps in FIRST:
-        some = np.flatnonzero(ends - starts > steps[-1])
-        out[some] += table[_found(code, starts[some], steps, len(some), START)] * DECAY ** (steps[-1] + 2 - LETTERS)
-    return out / _NORM[np.minimum(ends - starts, 64)]
+            value = table[_found(code, slice(None), steps, size)] * DECAY ** (steps[-1] + 1 - LETTERS)
+            for total, room in zip(totals, left):
+                total[1 : size + 1] += value * (room[:size] > steps[-1])
+    totals = np.cumsum(totals, axis=1)
+    inner = totals[:, ends] - totals[:, starts]
+    if last is not None:
+        # The subsequences inside the second word belong to the pair too.
+        inner[1, :-1] += np.where(last[:-1], 0, inner[0, 1:])
+    for out, stop in zip(inner, stops):
+        for steps in FIRST:
+            some = np.flatnonzero(stop - starts > steps[-1])
+            out[some] += table[_found(code, starts[some], steps, len(some), START)] * DECAY ** (steps[-1] + 2 - LETTERS)
+        out /= _NORM[np.minimum(stop - starts, 64)]
+    return inner.max(axis=0)
 
 
 def fit_machine(words: list[str], toxic: np.ndarray, weight: np.ndarray, landmarks: int = LANDMARKS) -> tuple[np.ndarray, float]:
@@ -140,48 +158,65 @@ def fit_machine(words: list[str], toxic: np.ndarray, weight: np.ndarray, landmar
     return table, float(w[-1])
 
 
-def word_counts(labelled: DataFrame) -> DataFrame:
-    """Per word of ``labelled`` (``text``, ``toxic``), the number of toxic and of other texts that hold it."""
+def unit_counts(labelled: DataFrame) -> DataFrame:
+    """Words, and pairs of words in a row, of ``labelled`` (``text``, ``toxic``) with the toxic and other texts that hold them."""
     bare = F.regexp_replace(F.lower("text"), "[\\x21-\\x60\\x7b-\\x7f]", "")
+    words = F.filter(F.split(bare, "[\\x00-\\x20]+"), lambda w: w != "")
+    pairs = F.filter(F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat_ws(" ", a, b)), lambda p: p.contains(" "))
     return (
-        labelled.select("toxic", F.explode(F.array_distinct(F.split(bare, "[\\x00-\\x20]+"))).alias("text"))
-        .filter(F.length("text").between(3, 40))
-        .groupBy("text")
+        labelled.select("toxic", words.alias("words"))
+        .select("toxic", F.explode(F.array_distinct(F.concat("words", pairs))).alias("text"))
+        .withColumn("pair", F.col("text").contains(" "))
+        .filter(F.length("text").between(3, F.when(F.col("pair"), 80).otherwise(40)))
+        .groupBy("text", "pair")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     )
 
 
-def train_machine(labelled: DataFrame) -> tuple[np.ndarray, float] | None:
+def train_machine(labelled: DataFrame) -> tuple[np.ndarray, float, bool] | None:
     """A machine for ``labelled`` (``text``, ``toxic`` 1 or 0), or None without toxic or other texts.
 
-    A word marks toxic texts if others hold it at least eight times more
-    rarely and so many toxic texts hold it that no word would by chance. The machine is trained twice; the second
-    time it also sees the words of other texts that it took for insults.
+    Its last value says whether it knows pairs of words. A unit marks toxic
+    texts if others hold it at least eight times more rarely and so many toxic
+    texts hold it that no unit would by chance; a pair only counts if neither
+    of its words does so alone. The machine is trained twice; the second time
+    it also sees the units of other texts that it took for insults.
     """
-    counts = stored(word_counts(labelled))
+    counts = stored(unit_counts(labelled))
     n_bad, n_good = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not n_bad or not n_good:
         return None
-    chance = (math.log(counts.count()) + 4) / math.log((n_bad + n_good) / n_bad)
     lift = (F.col("bad") / n_bad) / ((F.col("good") + 0.5) / n_good)
-    top = counts.filter((F.col("bad") >= max(2, min(chance, n_bad / 4))) & (lift >= 8)).orderBy(F.desc("bad"), "text").limit(MAX_TOXIC_WORDS).collect()
+
+    def marks(units: DataFrame) -> list:
+        chance = (math.log(max(units.count(), 1)) + 4) / math.log((n_bad + n_good) / n_bad)
+        typical = units.filter((F.col("bad") >= max(2, min(chance, n_bad / 4))) & (lift >= 8))
+        return typical.orderBy(F.desc("bad"), "text").limit(MAX_TOXIC_WORDS).collect()
+
+    top = marks(counts.filter("not pair"))
+    alone = [r["text"] for r in top]
+    part = F.split("text", " ")
+    pairs = marks(counts.filter("pair").filter(~part[0].isin(alone) & ~part[1].isin(alone)))
+    top = sorted(top + pairs, key=lambda r: (-r["bad"], r["text"]))
     if not top:
         return None
     rest = counts.filter((F.col("good") > 0) & (lift < 8))
+    kinds = [rest.filter("not pair")] + ([rest.filter("pair").filter(~part[0].isin(alone) & ~part[1].isin(alone))] if pairs else [])
     take = lambda df, *order: {r["text"] for r in df.orderBy(*order, "text").limit(MAX_OTHER_WORDS // 3).collect()}
-    others = take(rest, F.desc("good")) | take(rest, F.xxhash64("text"))
+    others = set().union(*[take(kind, F.desc("good")) | take(kind, F.xxhash64("text")) for kind in kinds])
     bad = np.array([float(r["bad"]) for r in top])
-    for last in (False, True):
-        words = [r["text"] for r in top] + sorted(others)
-        toxic = np.arange(len(words)) < len(top)
-        table, bias = fit_machine(words, toxic, np.append(bad, np.ones(len(others))))
-        if last:
-            return table, bias
+    for again in (False, True):
+        units = [r["text"] for r in top] + sorted(others)
+        toxic = np.arange(len(units)) < len(top)
+        table, bias = fit_machine(units, toxic, np.append(bad, np.ones(len(others))))
+        if again:
+            return table, bias, bool(pairs)
 
         def score(data: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-            return [word_scores(table, data, rows[:-1], rows[1:])]
+            return [unit_scores(table, data, rows[:-1], rows[1:])]
 
-        others |= take(with_text_scores(rest, ["like"], score), F.desc("like"))
+        for kind in kinds:
+            others |= take(with_text_scores(kind, ["like"], score), F.desc("like"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None) -> DataFrame:
@@ -200,14 +235,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = No
     machine = train_machine(labelled)
     if machine is None:
         return docs.withColumn("score", F.lit(0.0))
-    table, bias = machine
+    table, bias, pairs = machine
 
     def highest(data: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
         starts, ends, first = spelt_words(data, rows)
         out = np.full(len(rows) - 1, -10.0)
         some = np.flatnonzero(np.diff(first))
         if len(some):
-            out[some] = np.maximum.reduceat(word_scores(table, data, starts, ends) + bias, first[some])
+            last = np.zeros(len(starts), bool)
+            last[first[some + 1] - 1] = True
+            out[some] = np.maximum.reduceat(unit_scores(table, data, starts, ends, last if pairs else None) + bias, first[some])
         return [out]
 
     seen = with_text_scores(labelled.select("toxic", "text"), ["margin"], highest).select("toxic", "margin").toPandas()

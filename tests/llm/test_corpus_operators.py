@@ -193,6 +193,24 @@ def test_quality_and_toxicity_on_labelled_rows(spark):
     assert [w for i, w in enumerate(spelt) if scores[1000 + i] < 0.5] == []
 
 
+def test_ordinary_words_that_insult_together(spark):
+    rng = random.Random(6)
+    common = "river stone cloud lamp field empty tower bread window bucket garden paper winter market".split()
+    made = []
+    for i in range(600):
+        words = [w for w in rng.choices(common, k=60)]
+        words = [w for k, w in enumerate(words) if not (w == "bucket" and k and words[k - 1] == "empty")]
+        words = " ".join(words).replace("empty bucket", "empty").split()
+        if i % 5 == 1:  # an insult made up for the test
+            words[20:20] = ["empty", "bucket"]
+        made.append((i, " ".join(words), int(i % 5 == 1)))
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    more = spark.createDataFrame([(1000, "you Empty - b.u.c.k.e.t you"), (1001, "an empty river and a bucket"), (1002, "... !"), (1003, None)], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table.select("doc_id", "text").unionAll(more), table.select("doc_id", "toxic")).collect()}
+    assert sum((scores[i] >= 0.5) == bool(t) for i, _, t in made) >= 590
+    assert scores[1000] >= 0.5 > max(scores[i] for i in (1001, 1002, 1003))
+
+
 def test_items_without_id_and_phrases_of_all_items(spark):
     phrase = "as everybody in this town knows"
     own = lambda i: " ".join(f"{w}{i}" for w in ("river", "stone", "cloud", "lamp", "field", "tower"))
