@@ -159,10 +159,14 @@ def fit_machine(words: list[str], toxic: np.ndarray, weight: np.ndarray, landmar
 
 
 def unit_counts(labelled: DataFrame) -> DataFrame:
-    """Words, and pairs of words in a row, of ``labelled`` (``text``, ``toxic``) with the toxic and other texts that hold them."""
+    """Words, and pairs of words in a row, of ``labelled`` (``text``, ``toxic``) with the toxic and other texts that hold them.
+
+    Pairs that a single text holds are left out: they tell nothing.
+    """
     bare = F.regexp_replace(F.lower("text"), "[\\x21-\\x60\\x7b-\\x7f]", "")
-    words = F.filter(F.split(bare, "[\\x00-\\x20]+"), lambda w: w != "")
-    pairs = F.filter(F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat_ws(" ", a, b)), lambda p: p.contains(" "))
+    words = F.array_remove(F.split(bare, "[\\x00-\\x20]+"), "")
+    # The last word has no next one; its pair is null and goes with the filter on lengths.
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
     return (
         labelled.select("toxic", words.alias("words"))
         .select("toxic", F.explode(F.array_distinct(F.concat("words", pairs))).alias("text"))
@@ -170,6 +174,7 @@ def unit_counts(labelled: DataFrame) -> DataFrame:
         .filter(F.length("text").between(3, F.when(F.col("pair"), 80).otherwise(40)))
         .groupBy("text", "pair")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        .filter("not pair or bad + good > 1")
     )
 
 
@@ -231,7 +236,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = No
     if train is not None:
         known = known.filter(train)
     known = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MAX_LABELLED)
-    labelled = stored(docs.select("doc_id", "text").filter("text is not null").join(known, "doc_id"))
+    # At most MAX_LABELLED ids are broadcast, so that texts are not shuffled.
+    labelled = stored(docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(known), "doc_id"))
     machine = train_machine(labelled)
     if machine is None:
         return docs.withColumn("score", F.lit(0.0))
