@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from souqlens.session import checkpoint_root
-from souqlens.sources import KEYS, SCHEMAS, check_schema, clean_lines, load_tables, read_table, table_path
+from souqlens.sources import KEYS, SCHEMAS, check_schema, clean_lines, line_tasks, load_tables, read_table, table_path
 from souqlens.sources.published import job_dir, new_set
 
 
@@ -35,7 +35,7 @@ def load_retail_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
         check_schema(spark, table_path(tables_dir, name), schema)
     raw = {name: read_table(spark, table_path(tables_dir, name), name, strict=False) for name in SCHEMAS}
     clean = dict(raw)
-    clean["order_lines"] = clean_lines(raw["order_lines"])
+    clean["order_lines"] = clean_lines(raw["order_lines"], line_tasks(raw["order_lines"]))
     for name, df in clean.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     rows = []

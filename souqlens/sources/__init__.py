@@ -7,6 +7,7 @@ from souqlens.sources.tables import (
     SchemaMismatch,
     check_schema,
     clean_lines,
+    line_tasks,
     load_tables,
     read_history,
     read_table,
@@ -20,6 +21,7 @@ __all__ = [
     "SchemaMismatch",
     "check_schema",
     "clean_lines",
+    "line_tasks",
     "load_tables",
     "read_history",
     "read_table",
