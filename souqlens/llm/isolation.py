@@ -2,9 +2,10 @@
 
 Two fixed rules reject a document outright. All others are judged by an
 isolation forest: trees of random splits in which unusual documents are parted
-from the rest after few steps. The trees are grown from a bounded sample of
-documents labelled good, and the threshold on the mean path length is the one
-that separates the labelled rows best.
+from the rest after few steps. As the method has it, each tree grows from a few
+random documents of its own, drawn from all that are labelled good. The
+threshold on the mean path length is the one that separates all labelled
+documents best.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from pyspark.sql import functions as F
 from souqlens.llm.corpus import documents, stored
 from souqlens.llm.rulestats import COUNTS, with_stats
 
-#: Labelled documents that trees and threshold are fitted on, at most.
-MAX_LABELLED = 20_000
 TREES = 100
+#: Documents that a tree grows from. More would hide unusual ones among the rest.
 SAMPLE = 256
 
 
@@ -45,13 +45,15 @@ class IsolationForest:
     """Trees stored level by level: node k has the children 2k + 1 and 2k + 2."""
 
     def __init__(self, rows: np.ndarray, trees: int = TREES, sample: int = SAMPLE, seed: int = 7):
+        """``rows`` are in random order. Each tree takes the next ``sample`` of them, from the start again after the last."""
         rng = np.random.default_rng(seed)
         self.depth = int(np.ceil(np.log2(max(sample, 2))))
         shape = (trees, (2 << self.depth) - 1)
         self.feature = np.full(shape, -1)
         self.cut, self.low, self.high, self.rest = (np.zeros(shape) for _ in range(4))
         for t in range(trees):
-            self._grow(t, 0, 0, rows[rng.permutation(len(rows))[:sample]], rng)
+            own = (t * sample + np.arange(min(sample, len(rows)))) % len(rows)
+            self._grow(t, 0, 0, rows[own], rng)
 
     def _grow(self, t: int, node: int, level: int, rows: np.ndarray, rng: np.random.Generator) -> None:
         self.rest[t, node] = _expected_path(len(rows))
@@ -85,59 +87,60 @@ class IsolationForest:
         return total / len(self.feature)
 
 
-def best_threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score below which rows are rejected that gives the best mean recall of good and bad rows."""
-    if good.all() or not good.any():
+def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score below which rows are rejected that gives the best mean recall of good and bad rows.
+
+    ``good`` and ``bad`` are the numbers of rows with each of the distinct ``scores``.
+    """
+    if not good.any() or not bad.any():
         return -np.inf
     order = np.argsort(scores)
-    s, g = scores[order], good[order]
-    caught = np.concatenate([[0], np.cumsum(~g)]) / (~g).sum()
-    lost = np.concatenate([[0], np.cumsum(g)]) / g.sum()
-    ends = np.concatenate([[True], s[1:] > s[:-1], [True]])
-    i = int(np.argmax(np.where(ends, caught - lost, -np.inf)))
+    s = scores[order]
+    caught = np.concatenate([[0], np.cumsum(bad[order])]) / bad.sum()
+    lost = np.concatenate([[0], np.cumsum(good[order])]) / good.sum()
+    i = int(np.argmax(caught - lost))
     return -np.inf if i == 0 else np.inf if i == len(s) else float((s[i - 1] + s[i]) / 2)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Rule statistics of every document, ``base_failed``, ``path_length`` and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null ignored).
-    At most ``max_labelled`` labelled documents, taken by a hash of their ids,
-    fit the forest and its threshold; without good ones only the fixed rules
-    reject. Null and empty texts have no words and fail the rules.
+    All labelled documents that pass the fixed rules set the threshold; without
+    good ones only the fixed rules reject. Path lengths have three decimals, so
+    that the labelled documents can be counted by them however many there are.
+    Null and empty texts have no words and fail the rules.
     """
     stats = stored(with_stats(docs)).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     )
     labels = labels.filter("quality is not null").select("doc_id", "quality").distinct()
-    # A share of all ids by hash, so that the tasks together send about as many rows as are used.
-    share = min(1.0, 1.2 * max_labelled / max(labels.count(), 1))
+    good = stats.filter(~F.col("base_failed")).join(labels.filter("quality > 0"), "doc_id")
+    # A share of all ids by hash, so that the tasks together send about as many rows as the trees take.
+    share = min(1.0, 1.2 * TREES * SAMPLE / max(good.count(), 1))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
-    known = (
-        stats.filter(~F.col("base_failed"))
-        .join(labels.filter(chosen), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS)
-        .limit(max_labelled)
-        .toPandas()
-    )
-    rows, good = ratios(known[list(COUNTS)].to_numpy()), known["quality"].to_numpy() > 0
-    forest, threshold = None, -np.inf
-    if good.any():
-        forest = IsolationForest(rows[good])
-        threshold = best_threshold(forest.path_lengths(rows), good)
+    drawn = good.filter(chosen).orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS).limit(TREES * SAMPLE).toPandas()
+    if drawn.empty:
+        return stats.withColumns({"path_length": F.lit(0.0), "kept": ~F.col("base_failed")})
+    forest = IsolationForest(ratios(drawn[list(COUNTS)].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.stack([batch.column(c).to_numpy() for c in COUNTS], axis=1)
-            path = forest.path_lengths(ratios(counts)) if forest else np.zeros(len(counts))
-            failed = batch.column("base_failed").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(path), pa.array(~failed & (path >= threshold))],
-                [*batch.schema.names, "path_length", "kept"],
-            )
+            path = np.round(forest.path_lengths(ratios(counts)), 3)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(path)], [*batch.schema.names, "path_length"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stats.schema)
-    return stats.mapInArrow(score, f"{fields}, path_length double, kept boolean")
+    scored = stored(stats.mapInArrow(score, f"{fields}, path_length double"))
+    known = (
+        scored.filter(~F.col("base_failed"))
+        .join(labels, "doc_id")
+        .groupBy("path_length")
+        .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad"))
+        .toPandas()
+    )
+    threshold = best_threshold(*(known[c].to_numpy() for c in ("path_length", "good", "bad")))
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= F.lit(threshold)))
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

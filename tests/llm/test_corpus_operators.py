@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from souqlens.llm import (
@@ -72,6 +73,19 @@ def test_rule_statistics(docs, rows):
     assert {r["doc_id"]: tuple(r[n] for n in names) for r in isolation.judge_quality(docs, labels).collect()} == restated.rule_counts(rows)
 
 
+def test_every_labelled_document_counts_for_the_quality_threshold(spark):
+    n = 25_000
+    # The only bad documents, made up of shouted words, come last in the order in which documents are drawn for the trees.
+    bad = {r[0] for r in spark.range(n).orderBy(F.xxhash64("id").desc()).limit(5).collect()}
+    rng = random.Random(4)
+    words = "river stone cloud lamp field tower bread window bucket garden paper winter market".split()
+    line = lambda i: " ".join(w.upper() + "!!" if i in bad else w for w in rng.choices(words, k=30))
+    table = spark.createDataFrame([(i, line(i), int(i not in bad)) for i in range(n)], "doc_id long, text string, quality int").repartition(8)
+    dropped = {r[0] for r in isolation.judge_quality(table.select("doc_id", "text"), table.select("doc_id", "quality")).filter("not base_failed and not kept").collect()}
+    assert bad <= dropped
+    assert len(dropped) < n // 50
+
+
 def test_quality_scores_do_not_depend_on_partitions(docs):
     scores = [sorted((r["doc_id"], round(r["quality_score"], 9)) for r in weak_quality.classify_quality(docs.repartition(n)).collect()) for n in (3, 7)]
     assert scores[0] == scores[1]
