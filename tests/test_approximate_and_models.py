@@ -97,3 +97,8 @@ def test_return_risk_model_beats_chance(spark, sf001, scratch):
     first = scored.select("holdout_auc").first()[0]
     assert first > 0.5
     assert scored.count() == t.lines.join(t.orders, "order_id", "left_semi").count()
+
+
+def test_return_risk_reads_the_joined_lines_from_storage(spark, sf0001):
+    files = models.run_return_risk_model(spark, sf0001).inputFiles()
+    assert files and all("return_features" in f for f in files)
