@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souqlens.functions import round_ratio
 from souqlens.operators.baskets import baskets, item_supports, pair_counts
 from souqlens.operators.skew import join_spread
-from souqlens.sources import load_tables
+from souqlens.sources import line_tasks, load_tables
+
+#: Tasks for the candidates per task for the lines: a purchase brings up to ``n_companions`` candidates.
+CANDIDATE_TASKS = 3
 
 
 def _best(df: DataFrame, k: int, by: str, score: Column, name: str) -> DataFrame:
@@ -29,7 +34,7 @@ def companions(lines: DataFrame, k: int = 20) -> DataFrame:
         pair_counts(bk)
         .join(orders.select(F.col("item").alias("a"), F.col("support").alias("in_a")), "a")
         .join(orders.select(F.col("item").alias("b"), F.col("support").alias("in_b")), "b")
-        .withColumn("overlap", round_ratio(F.col("both"), F.col("in_a") + F.col("in_b") - F.col("both"), 6))
+        .select("a", "b", round_ratio(F.col("both"), F.col("in_a") + F.col("in_b") - F.col("both"), 6).cast("decimal(7,6)").alias("overlap"))
         .where(F.col("overlap") > 0)
     )
     both_ways = F.explode(F.array(
@@ -48,26 +53,33 @@ def product_recommendations(lines: DataFrame, orders: DataFrame, products: DataF
     nothing. A product on a large part of all orders meets its companions in
     several tasks.
     """
-    known = lines.select("order_id", "product_id").join(orders.select("order_id", "customer_id"), "order_id")
+    tasks = line_tasks(lines)
+    known = lines.select("order_id", "product_id").repartition(tasks, "order_id").join(orders.select("order_id", "customer_id"), "order_id")
     active = products.where(F.col("is_active")).select("product_id")
+    offer = F.struct("product_id", (F.col("overlap") * 1_000_000).cast("int").alias("millionths"))
     offers = (
         companions(known, n_companions)
         .join(active, "product_id", "left_semi")
         .groupBy(F.col("bought").alias("product_id"))
-        .agg(F.collect_list(F.struct("product_id", "overlap")).alias("offers"))
+        .agg(F.collect_list(offer).alias("offers"))
+        .select("product_id", F.col("offers.product_id").alias("offered"), F.col("offers.millionths").alias("millionths"))
     )
     bought = known.select("customer_id", "product_id").distinct()
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    met = join_spread(bought, offers, "product_id", "customer_id", buyers)
+    # Offers move to their buyers as short lists; each becomes a row of its own only there.
+    met = join_spread(bought, offers, "product_id", "customer_id", buyers).repartition(CANDIDATE_TASKS * tasks, "customer_id")
     # A buyer's own products join the candidates without an overlap and rule themselves out below.
-    own = F.array(F.struct("product_id", F.lit(None).cast("decimal(38,6)").alias("overlap")))
-    candidates = met.select("customer_id", F.explode(F.concat(own, F.coalesce("offers", F.array().cast(offers.schema["offers"].dataType)))).alias("c"))
+    own = F.array(F.struct("product_id", F.lit(None).cast("int").alias("millionths")))
+    offered = F.coalesce(F.arrays_zip(F.col("offered").alias("product_id"), "millionths"), F.array().cast("array<struct<product_id:bigint,millionths:int>>"))
+    candidates = met.select("customer_id", F.explode(F.concat(own, offered)).alias("c"))
     scored = (
         candidates.groupBy("customer_id", "c.product_id")
-        .agg(F.sum("c.overlap").cast("decimal(38,6)").alias("score"), F.bool_or(F.col("c.overlap").isNull()).alias("has_it"))
+        .agg(F.sum("c.millionths").alias("score"), F.bool_or(F.col("c.millionths").isNull()).alias("has_it"))
         .where(~F.col("has_it"))
     )
-    return _best(scored, k, "customer_id", F.col("score"), "recommendation_rank").select("customer_id", "recommendation_rank", "product_id", "score")
+    best = _best(scored, k, "customer_id", F.col("score"), "recommendation_rank")
+    score = (F.col("score").cast("decimal(19,0)") * F.lit(Decimal("0.000001"))).cast("decimal(38,6)")
+    return best.select("customer_id", "recommendation_rank", "product_id", score.alias("score"))
 
 
 def run_product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from souqlens.sources import SCHEMAS, load_tables
+from souqlens.plans.recommendations import product_recommendations
+from souqlens.sources import SCHEMAS, load_tables, tables
 
 
 def test_more_lines_make_more_tasks_not_larger_ones(spark, scratch):
@@ -19,3 +20,18 @@ def test_more_lines_make_more_tasks_not_larger_ones(spark, scratch):
     per_task = load_tables(spark, scratch).lines.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert per_task[0] < 300_000
     assert per_task[1] == rows
+
+
+def test_candidates_of_more_lines_meet_their_buyers_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 100)
+    # Orders 2n and 2n+1 share product n; each has one more of its own.
+    lines = spark.range(2_000).select(
+        F.floor(F.col("id") / 2).alias("order_id"), F.when(F.col("id") % 2 == 0, F.floor(F.col("id") / 4)).otherwise(10_000 + F.col("id")).alias("product_id")
+    )
+    orders = lines.select("order_id", F.col("order_id").alias("customer_id")).distinct()
+    products = lines.select("product_id", F.lit(True).alias("is_active")).distinct()
+    best = product_recommendations(lines, orders, products)
+    per_task = best.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[0] < 60
+    # Each buyer is offered what the other order of the shared product held.
+    assert per_task[1] == 1_000
