@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from souqlens.plans import refresh
 from souqlens.plans.recommendations import product_recommendations
 from souqlens.sources import SCHEMAS, load_tables, tables
 
@@ -35,3 +36,11 @@ def test_candidates_of_more_lines_meet_their_buyers_in_more_tasks(spark, monkeyp
     assert per_task[0] < 60
     # Each buyer is offered what the other order of the shared product held.
     assert per_task[1] == 1_000
+
+
+def test_refresh_moves_only_returned_lines_for_the_return_analysis(spark, sf0001, monkeypatch):
+    given = {}
+    monkeypatch.setattr(refresh.fulfillment, "return_analysis", lambda lines, *_: given.setdefault("lines", lines))
+    refresh.build_reports(spark, sf0001)
+    kept = [r[0] for r in given["lines"].select("return_status").distinct().collect()]
+    assert kept == ["Returned"]
