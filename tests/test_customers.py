@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from souqlens.operators.ranking import global_ntile
 from souqlens.plans import customers, customers_sql, dashboards, products_sql
+from souqlens.sources import load_tables
 from tests.oracle import assert_same_rows, duck
 
 
@@ -48,3 +51,20 @@ MORE = [
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_customer_views_match_reference(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
+
+
+def test_snapshots_of_more_shoppers_make_more_tasks(spark, sf0001, monkeypatch):
+    parts = []
+    monkeypatch.setattr(customers, "SHOPPERS_PER_TASK", 10)
+
+    def noted(df, *args, partitions=None, **named):
+        parts.append((partitions, df))
+        return global_ntile(df, *args, partitions=partitions, **named)
+
+    monkeypatch.setattr(customers, "global_ntile", noted)
+    t = load_tables(spark, sf0001)
+    customers.monthly_rfm_snapshots(t.shoppers, t.orders, "2024-12-01", "2025-01-01")
+    wanted = -(-t.shoppers.count() // 10)
+    assert wanted > 8
+    assert [p for p, _ in parts] == [wanted] * 3
+    assert parts[0][1].select(F.spark_partition_id()).distinct().count() > 8
