@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from souqlens.session import checkpoint_root
 from souqlens.sources import KEYS, SCHEMAS, check_schema, clean_lines, line_tasks, load_tables, read_table, table_path
@@ -116,35 +116,35 @@ def referential_integrity_report(shoppers: DataFrame, products: DataFrame, order
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """Rows, nulls, exact distinct values and string lengths for every column of one table."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs += [F.count(c).alias(f"{f.name}__filled"), F.count_distinct(c).alias(f"{f.name}__distinct")]
-        if isinstance(f.dataType, StringType):
-            aggs += [F.min(F.length(c)).alias(f"{f.name}__min"), F.max(F.length(c)).alias(f"{f.name}__max")]
-    wide = df.agg(*aggs)
-    per_column = []
-    for f in df.schema.fields:
-        is_string = isinstance(f.dataType, StringType)
-        per_column.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (F.col("_rows") - F.col(f"{f.name}__filled")).cast("long").alias("null_count"),
-                F.col(f"{f.name}__distinct").cast("long").alias("distinct_count"),
-                (F.col(f"{f.name}__min") if is_string else F.lit(None)).cast("int").alias("min_length"),
-                (F.col(f"{f.name}__max") if is_string else F.lit(None)).cast("int").alias("max_length"),
-            )
-        )
-    cols = wide.select(F.col("_rows").cast("long").alias("row_count"), F.explode(F.array(*per_column)).alias("c"))
-    return cols.select(
+    """Rows, nulls, exact distinct values and string lengths for every column of one table.
+
+    Each column's values are first counted among about ``LINES_PER_TASK`` rows,
+    so more rows make more tasks, not larger ones.
+    """
+    dealt = df.repartition(line_tasks(df), *df.columns)
+    # A time's text can name two instants when clocks go back; its microseconds cannot.
+    text = lambda f: (F.unix_micros(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)).cast("string")
+    cells = dealt.select(F.posexplode(F.array(*[text(f) for f in df.schema.fields])).alias("_place", "_value"))
+    values = cells.groupBy("_place", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    counted = values.groupBy("_place").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("_value").isNull(), F.col("_n"))).alias("nulls"),
+        F.count("_value").alias("distinct"),
+        F.min(F.length("_value")).alias("least"),
+        F.max(F.length("_value")).alias("most"),
+    )
+    # A table without rows still has its columns.
+    names = [F.struct(F.lit(f.name).alias("column_name"), F.lit(isinstance(f.dataType, StringType)).alias("is_string")) for f in df.schema.fields]
+    columns = df.sparkSession.range(1).select(F.posexplode(F.array(*names)).alias("_place", "c"))
+    total = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return columns.join(counted, "_place", "left").select(
         F.lit(name).alias("table_name"),
         "c.column_name",
-        "row_count",
-        "c.null_count",
-        "c.distinct_count",
-        "c.min_length",
-        "c.max_length",
+        total("rows").alias("row_count"),
+        total("nulls").alias("null_count"),
+        total("distinct").alias("distinct_count"),
+        F.when(F.col("c.is_string"), F.col("least")).alias("min_length"),
+        F.when(F.col("c.is_string"), F.col("most")).alias("max_length"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from souqlens.plans import quality, quality_sql
 from souqlens.sources import SchemaMismatch
@@ -57,3 +58,20 @@ def test_referential_integrity_matches_reference(spark, sf001, odd_dir, tables):
 def test_column_profile_matches_reference(spark, sf001, odd_dir, tables):
     d = sf001 if tables == "sf0.01" else odd_dir
     assert_same_rows(quality.run_column_profile(spark, d), duck(d), quality_sql.COLUMN_PROFILE_SQL, ordered=True)
+
+
+def test_column_profile_of_more_rows_takes_more_tasks(spark):
+    rows = 2_500_000
+    table = spark.range(rows).select("id", (F.col("id") % 7).cast("string").alias("day"), F.lit(None).cast("string").alias("note"))
+    spark.sparkContext.setJobGroup("column-profile", "")
+    got = {r["column_name"]: tuple(r)[2:] for r in quality.profile_table("visits", table).collect()}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {"id": (rows, 0, rows, None, None), "day": (rows, 0, 7, 1, 1), "note": (rows, rows, 0, None, None)}
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("column-profile") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) >= rows / 250_000
+
+
+def test_column_profile_of_an_empty_table(spark):
+    got = quality.profile_table("visits", spark.createDataFrame([], "id long, note string")).orderBy("column_name").collect()
+    assert [tuple(r) for r in got] == [("visits", "id", 0, 0, 0, None, None), ("visits", "note", 0, 0, 0, None, None)]
