@@ -60,3 +60,13 @@ def test_only_later_days_count(spark):
 
 def test_no_orders(spark):
     assert sequences.purchase_sequences(spark.createDataFrame([], LINES), spark.createDataFrame([], ORDERS)).count() == 0
+
+
+def test_many_subcategories_on_one_day(spark):
+    # Any of the 2**30 sets of these subcategories was bought on one day by every buyer; only sequences over days count.
+    day = lambda d: dt.date(2024, 1, d)
+    orders = spark.createDataFrame([(1, 1, day(1)), (2, 2, day(1)), (3, 1, day(2)), (4, 2, day(5))], ORDERS)
+    lines = [(order, f"s{n:02}") for order in (1, 2) for n in range(30)] + [(3, "s00"), (4, "s00")]
+    got = sequences.purchase_sequences(spark.createDataFrame(lines, LINES), orders, "1").collect()
+    assert sorted(tuple(r["sequence"]) for r in got) == [(f"s{n:02}", "s00") for n in range(30)]
+    assert {r["buyers"] for r in got} == {2}
