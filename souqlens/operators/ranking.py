monthly_rfm_snapshots: order one row per change of a shopper, not one per month

Symptom: The monthly snapshots shuffled about six times the size of their input, and wrote as much again to disk.
Evidence: Every shopper had a row for each of 72 months, and all 12 million rows (170,000 shoppers) were moved and stored once per RFM measure.
Fix: A shopper now has one row per change, put in order once per measure for all months; global_ntile finds where tiles end from counts and compares rows with these ends in place.
Effect: at 1 GB of input CPU 3240 -> 1075 s, shuffle 6.58 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 209 -> 101 MB; at 6 GB of input CPU 16005 -> 3944 s, shuffle 39.12 -> 7.53 GB, spill 5.11 -> 0.00 GB, read 0.50 -> 0.47 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 2677 -> 1167 s, shuffle 6.31 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 209 -> 101 MB.

@@ -101,16 +101,56 @@ def tile_of(row_number: Column, n: Column, tiles: int) -> Column:
     return F.when(row_number <= big, first).otherwise(rest).cast("int")
 
 
+#: Parts of each group that are counted to find out where its tiles end.
+TILE_BLOCKS = 256
+
+
+def _tile_ends(df: DataFrame, tiles: int, place: str, group_by: Sequence[str], partitions: int | None) -> DataFrame:
+    """Per group the last ``place`` of tile 1, 2, ... as ``_end1``, ``_end2``, ...; no row for groups of one tile.
+
+    Rows are counted in blocks of places. Only the blocks in which a tile ends,
+    a few of ``TILE_BLOCKS`` per group, are put in order row by row.
+    """
+    width = (df.agg(F.max(place)).first()[0] or 0) // TILE_BLOCKS + 1
+    rows = df.select(*group_by, F.col(place).alias("_place"), int_div(F.col(place), F.lit(width)).alias("_block"))
+    keys = [*group_by, "_block"]
+    group = Window.partitionBy(*group_by)
+    before = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(group).alias("_size")
+    )
+    first = tile_of(F.col("_before") + 1, F.col("_size"), tiles)
+    following = tile_of(F.least(F.col("_before") + F.col("_n") + 1, "_size"), F.col("_size"), tiles)
+    near = rows.join(F.broadcast(blocks.where(first < following)), keys).repartition(_partition_count(df, partitions), *keys)
+    row_number = F.col("_before") + F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
+    tiled = near.withColumn("_tile", tile_of(row_number, F.col("_size"), tiles))
+    ends = [F.max(F.when(F.col("_tile") == t, F.col("_place"))).alias(f"_end{t}") for t in range(1, tiles)]
+    return tiled.groupBy(*group_by).agg(*ends).checkpoint(eager=True)
+
+
 def global_ntile(
     df: DataFrame,
     tiles: int,
-    order_by: Sequence[Column],
+    order_by: Sequence[Column] | str,
     name: str,
     group_by: Sequence[str] = (),
     partitions: int | None = None,
     materialize_input: bool = True,
 ) -> DataFrame:
-    """``NTILE(tiles) OVER ([PARTITION BY group_by] ORDER BY order_by)``, computed in parallel."""
+    """``NTILE(tiles) OVER ([PARTITION BY group_by] ORDER BY order_by)``, computed in parallel.
+
+    ``order_by`` may instead name a column of whole numbers from 0, not null
+    and different in all rows of a group, such as a ``global_row_number`` over
+    more than the group. Rows then stay where they are and are compared with
+    the ends of the tiles, for which ``df`` is read several times: it should be
+    cheap to read. Group columns must not be null.
+    """
+    if isinstance(order_by, str):
+        ensure_checkpoint_dir(df.sparkSession)
+        ends = _tile_ends(df, tiles, order_by, group_by, partitions)
+        later = [F.coalesce(F.col(order_by) > F.col(f"_end{t}"), F.lit(False)).cast("int") for t in range(1, tiles)]
+        tile = sum(later, F.lit(1))
+        return df.join(F.broadcast(ends), list(group_by) or None, "left").select(*df.columns, tile.alias(name))
     rn = global_row_number(
         df, order_by, group_by, name="_ntile_rn", partitions=partitions, with_group_size="_ntile_n",
         materialize_input=materialize_input,

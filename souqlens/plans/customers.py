@@ -23,7 +23,7 @@ from souqlens.functions import (
     round_ratio,
 )
 from souqlens.functions.numeric import WORK
-from souqlens.operators.ranking import global_ntile
+from souqlens.operators.ranking import global_ntile, global_row_number
 from souqlens.plans.common import AsOf, as_of_column, count_where, exactly
 from souqlens.sources import load_tables
 
@@ -464,70 +464,66 @@ def monthly_rfm_snapshots(shoppers: DataFrame, orders: DataFrame, first=None, la
     """RFM category counts at every month start, each from the orders known before that day.
 
     Snapshots run from the month after the first order through the month
-    after the last one unless ``first``/``last`` are given. Orders are
-    reduced to one row per customer and month; a running sum per customer
-    (at most two rows per month) carries them to each snapshot, and tiles
-    over all shoppers are computed per snapshot with the parallel ordering.
-    The number of tasks follows the number of shoppers: rows of empty months
-    compress so well that tasks sized by their bytes would hold far too many.
+    after the last one unless ``first``/``last`` are given. What a shopper has
+    spent and how often changes only with an order, so a shopper has one row
+    per change, valid ``since`` one snapshot ``until`` another, not one per
+    snapshot. Changes are put in order once per measure, for all snapshots;
+    tiles over all shoppers are then found per snapshot without moving rows.
+    The number of tasks follows the number of shoppers: their rows compress so
+    well that tasks sized by their bytes would hold far too many.
     """
     spark = shoppers.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, -(-shoppers.count() // SHOPPERS_PER_TASK))
     partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    bounds = orders.select(
-        F.add_months(F.trunc(F.min("order_date"), "month"), 1).alias("lo"),
-        F.add_months(F.trunc(F.max("order_date"), "month"), 1).alias("hi"),
+    lo = as_of_column(orders, first) if first is not None else F.add_months(F.trunc(F.min("order_date"), "month"), 1)
+    hi = as_of_column(orders, last) if last is not None else F.add_months(F.trunc(F.max("order_date"), "month"), 1)
+    days = orders.agg(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).first()[0] or []
+    start = F.lit(days[0] if days else None).cast("date")
+
+    # Snapshots are numbered from 0. Months count as a whole, from the first snapshot after their first day.
+    month_number = lambda day: F.year(day) * 12 + F.month(day)
+    since = F.greatest(month_number("order_date") - month_number(F.date_sub(start, 1)), F.lit(0))
+    months = (
+        orders.where(F.col("customer_id").isNotNull() & (since < len(days)))
+        .groupBy("customer_id", since.alias("since"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount_sar").alias("spent"), F.max("order_date").alias("last_day"))
     )
-    lo = as_of_column(orders, first) if first is not None else bounds.select("lo").scalar()
-    hi = as_of_column(orders, last) if last is not None else bounds.select("hi").scalar()
-    months = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("total_amount_sar").alias("spent"),
-        F.max("order_date").alias("last_day"),
-    )
-    snaps = shoppers.select(
-        "customer_id", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("day")
-    ).select("customer_id", "day", F.lit(0).alias("kind"))
-    acts = months.join(shoppers.select("customer_id"), "customer_id", "left_semi").select(
-        "customer_id", "day", F.lit(1).alias("kind"), "n", "spent", "last_day"
-    )
-    rows = snaps.unionByName(acts, allowMissingColumns=True).repartition(tasks, "customer_id")
-    upto = Window.partitionBy("customer_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    state = rows.select(
+    without_orders = shoppers.select("customer_id", F.lit(0).alias("since"), F.lit(1).alias("shopper"))
+    rows = without_orders.unionByName(months, allowMissingColumns=True).repartition(tasks, "customer_id")
+    shopper = Window.partitionBy("customer_id")
+    in_time = shopper.orderBy("since", F.col("shopper").desc_nulls_last())
+    upto = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    changes = rows.select(
         "customer_id",
-        "day",
-        "kind",
-        F.sum("n").over(upto).alias("frequency"),
-        F.sum("spent").over(upto).alias("monetary"),
+        "since",
+        (F.lead("since", 1, len(days)).over(in_time) - 1).alias("until"),
+        F.coalesce(F.sum("n").over(upto), F.lit(0)).alias("frequency"),
+        F.sum("spent").over(upto).cast(money_type(2)).alias("monetary"),
         F.max("last_day").over(upto).alias("last_day"),
-    ).where(F.col("kind") == 0)
-    state = state.select(
-        "customer_id",
-        F.col("day").alias("snapshot_date"),
-        F.datediff("day", "last_day").alias("recency"),
-        F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"),
-        F.col("monetary").cast(money_type(2)).alias("monetary"),
-    )
-    by = ["snapshot_date"]
-    scored = global_ntile(
-        state, 5, [F.col("recency").desc_nulls_first(), F.col("customer_id")], "r_score", group_by=by, partitions=partitions
-    )
-    scored = global_ntile(
-        scored, 5, [F.col("frequency").asc_nulls_first(), F.col("customer_id")], "f_score", group_by=by, partitions=partitions,
-        materialize_input=False,
-    )
-    scored = global_ntile(
-        scored, 5, [F.col("monetary").asc_nulls_first(), F.col("customer_id")], "m_score", group_by=by, partitions=partitions,
-        materialize_input=False,
+        F.sum("shopper").over(shopper).alias("copies"),
+    ).where((F.col("since") <= F.col("until")) & (F.col("copies") > 0))
+    # A shopper listed several times counts as often; orders of unknown customers do not count.
+    placed = changes.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies", "copy")
+    # The earlier the last order, the greater the recency at any snapshot.
+    for value, place in (("last_day", "r_place"), ("frequency", "f_place"), ("monetary", "m_place")):
+        order = [F.col(value).asc_nulls_first(), F.col("customer_id"), F.col("since")]
+        placed = global_row_number(placed, order, name=place, partitions=partitions, materialize_input=False)
+
+    by = ["snapshot"]
+    scored = placed.select(
+        F.explode(F.sequence("since", "until")).alias("snapshot"), "frequency", "monetary", "r_place", "f_place", "m_place"
     )
+    scored = global_ntile(scored, 5, "r_place", "r_score", group_by=by, partitions=partitions)
+    scored = global_ntile(scored, 5, "f_place", "f_score", group_by=by, partitions=partitions)
+    scored = global_ntile(scored, 5, "m_place", "m_score", group_by=by, partitions=partitions)
     cat = scored.withColumn("customer_category", rfm_category(F.col("r_score"), F.col("f_score"), F.col("m_score")))
-    g = cat.groupBy("snapshot_date", "customer_category").agg(
+    g = cat.groupBy("snapshot", "customer_category").agg(
         F.count(F.lit(1)).alias("customers"),
         count_where(F.col("frequency") > 0).alias("buyers"),
         F.sum("monetary").alias("monetary"),
     )
     return g.select(
-        "snapshot_date",
+        F.add_months(start, F.col("snapshot")).alias("snapshot_date"),
         "customer_category",
         F.col("customers").cast("long").alias("customers"),
         F.col("buyers").cast("long").alias("buyers"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from souqlens.operators.ranking import global_ntile
+from souqlens.operators.ranking import global_ntile, global_row_number
 from souqlens.plans import customers, customers_sql, dashboards, products_sql
 from souqlens.sources import load_tables
 from tests.oracle import assert_same_rows, duck
@@ -68,3 +71,32 @@ def test_snapshots_of_more_shoppers_make_more_tasks(spark, sf0001, monkeypatch):
     assert wanted > 8
     assert [p for p, _ in parts] == [wanted] * 3
     assert parts[0][1].select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_snapshots_of_repeated_and_unknown_shoppers(spark):
+    """Shopper 3 is listed twice, 9 not at all; orders lie before, between and after the snapshots."""
+    day = dt.date.fromisoformat
+    orders = [(1, "2023-05-09", 5), (1, "2024-01-31", 7), (2, "2024-02-01", 1), (3, "2024-02-15", 2), (9, "2024-01-01", 8), (3, "2024-09-01", 4)]
+    bought = spark.createDataFrame([(c, day(d), a) for c, d, a in orders], "customer_id long, order_date date, amount int")
+    bought = bought.withColumn("total_amount_sar", F.col("amount").cast("decimal(18,2)"))
+    shoppers = spark.createDataFrame([(1,), (2,), (3,), (3,), (4,)], "customer_id long")
+    got = defaultdict(lambda: [0, 0, 0])
+    for r in customers.monthly_rfm_snapshots(shoppers, bought, "2024-01-01", "2024-04-01").collect():
+        for i, name in enumerate(("customers", "buyers", "monetary")):
+            got[str(r["snapshot_date"])][i] += r[name] or 0
+    assert got == {"2024-01-01": [5, 1, 5], "2024-02-01": [5, 1, 12], "2024-03-01": [5, 4, 17], "2024-04-01": [5, 4, 17]}
+    assert customers.monthly_rfm_snapshots(shoppers, bought.limit(0)).collect() == []
+
+
+def test_snapshots_order_one_row_per_change(spark, sf0001, monkeypatch):
+    ordered = []
+
+    def noted(df, *args, **named):
+        ordered.append(df.count())
+        return global_row_number(df, *args, **named)
+
+    monkeypatch.setattr(customers, "global_row_number", noted)
+    t = load_tables(spark, sf0001)
+    customers.monthly_rfm_snapshots(t.shoppers, t.orders)
+    assert len(ordered) == 3
+    assert max(ordered) <= t.shoppers.count() + t.orders.count()

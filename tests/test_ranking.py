@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
-from souqlens.operators.ranking import rank_counts_within
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from souqlens.operators.ranking import global_ntile, rank_counts_within
 
 
 def test_ranks_and_totals_within_groups(spark):
@@ -18,3 +21,20 @@ def test_ranks_and_totals_within_groups(spark):
 
 def test_no_rows(spark):
     assert rank_counts_within(spark.createDataFrame([], "g string, n long"), "n", "g", "rank", "total").collect() == []
+
+
+def test_tiles_of_placed_rows_leave_the_rows_where_they_are(spark):
+    sizes = {0: 1, 1: 3, 2: 4, 3: 5, 4: 6, 5: 3001}
+    rows = [(g, (i * 7919) % 3001 * 11 + g) for g, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "g int, place long")
+    out = global_ntile(df, 5, "place", "tile", group_by=["g"])
+    want = df.withColumn("tile", F.ntile(5).over(Window.partitionBy("g").orderBy("place")))
+    assert Counter(out.collect()) == Counter(want.collect())
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+    one = global_ntile(df, 5, "place", "tile")
+    assert Counter(one.collect()) == Counter(df.withColumn("tile", F.ntile(5).over(Window.orderBy("place"))).collect())
+
+
+def test_tiles_of_no_placed_rows(spark):
+    none = spark.createDataFrame([], "g int, place long")
+    assert global_ntile(none, 5, "place", "tile", group_by=["g"]).collect() == []
