@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from souqlens.plans import refresh
+from souqlens.operators.skew import join_spread
+from souqlens.plans import recommendations, refresh
 from souqlens.plans.recommendations import product_recommendations
 from souqlens.sources import SCHEMAS, load_tables, tables
 
@@ -38,6 +39,32 @@ def test_candidates_of_more_lines_meet_their_buyers_in_more_tasks(spark, monkeyp
     assert per_task[1] == 1_000
 
 
+def test_purchases_and_pairs_of_more_lines_are_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(recommendations, "FEW_PRODUCTS", 100)
+    dealt = []
+
+    def noted(left, right, *args):
+        joined = join_spread(left, right, *args)
+        dealt.extend((left, joined))
+        return joined
+
+    monkeypatch.setattr(recommendations, "join_spread", noted)
+    # Every buyer orders product 0 twice, once with a product of their own.
+    rows = [(3 * c + i, c, p) for c in range(700) for i, p in ((0, 0), (0, c + 1), (1, 0))]
+    lines = spark.createDataFrame([(o, p) for o, _, p in rows], "order_id long, product_id long")
+    orders = spark.createDataFrame({(o, c) for o, c, _ in rows}, "order_id long, customer_id long")
+    products = lines.select("product_id", F.lit(True).alias("is_active")).distinct()
+    best = product_recommendations(lines, orders, products)
+    for df in dealt:
+        assert df.count() == 1_400
+        assert df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
+    exchanges = [x for x in best._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(a#" in x and ", b#" in x]
+    assert exchanges and all("REPARTITION_BY_NUM" in x for x in exchanges)
+    # The 20 closest companions of product 0 are offered to all but those who have them.
+    assert best.groupBy("customer_id").count().where("count = 5").count() == 700
+
+
 def test_refresh_moves_only_returned_lines_for_the_return_analysis(spark, sf0001, monkeypatch):
     given = {}
     monkeypatch.setattr(refresh.fulfillment, "return_analysis", lambda lines, *_: given.setdefault("lines", lines))
